@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 # A plain decimal number with an optional exponent: 12, -1.5, .5, 1., 1.6937856E9, 1e-3.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Line terminators of text files: CRLF, lone CR, lone LF.
 LINE_BREAK_PATTERN = "\r\n|\r|\n"
@@ -31,10 +31,11 @@ def field(fields: Column, i: int) -> Column:
     return F.try_element_at(fields, F.lit(i))
 
 
-def effective_field_count(fields: Column) -> Column:
-    """Number of fields once empty fields at the end are dropped."""
-    flags = F.transform(fields, lambda f, i: F.when(f != "", i + 1).otherwise(0))
-    return F.coalesce(F.array_max(flags), F.lit(0))
+def has_four_fields(line: Column) -> Column:
+    """At least four comma-separated fields remain once empty fields at the end are dropped,
+    that is some field from the fourth on is non-empty. One regex, so the projection stays in
+    whole-stage code generation."""
+    return F.coalesce(line.rlike(r"(?s)^[^,]*,[^,]*,[^,]*,.*[^,]"), F.lit(False))
 
 
 def is_decimal_text(c: Column) -> Column:

@@ -76,7 +76,7 @@ def annotate(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
          .withColumn("speed_delta_kmh", F.when(first, F.lit(0.0)).otherwise(dv))
          .withColumn("bearing_delta_deg", F.when(first, F.lit(0.0)).otherwise(raw_db)))
     cols = ANNOTATED_COLUMNS + ["speed_delta_kmh", "bearing_delta_deg"]
-    if keep_internal:
+    if keep_internal and "_vbucket" in x.columns:
         cols = cols + ["_vbucket"]
     return x.select(*cols)
 

@@ -24,13 +24,22 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                    cols: Sequence[str], back: int = 1, ahead: int = 0,
+def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
+                    order: Sequence[str], cols: Sequence[str], back: int = 1, ahead: int = 0,
                     prefix: str = "nb") -> DataFrame:
     """Add struct columns ``{prefix}_prev{j}`` (j = 1..back) and ``{prefix}_next{j}``
     (j = 1..ahead) holding ``cols`` of the j-th row before / after each row along ``order``
-    within ``keys``. Missing neighbours are NULL."""
+    within ``keys``. Missing neighbours are NULL.
+
+    ``bucket=None`` means no key needs splitting: plain ``lag``/``lead`` over ``keys``."""
     keys = list(keys)
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*_cols(order))
+        row = F.struct(*[F.col(c) for c in cols])
+        return df.select("*", *[F.lag(row, j).over(w).alias(f"{prefix}_prev{j}")
+                                for j in range(1, back + 1)],
+                         *[F.lead(row, j).over(w).alias(f"{prefix}_next{j}")
+                           for j in range(1, ahead + 1)])
     w = Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
     wall = Window.partitionBy(*keys, bucket)
     x = (df.withColumn(_ROW, F.struct(*[F.col(c) for c in cols]))
@@ -83,12 +92,16 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequ
     return y.select("*", *out).drop(*[c for c in temp if c in y.columns])
 
 
-def fill_forward(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                 value: Column, out: str) -> DataFrame:
+def fill_forward(df: DataFrame, keys: Sequence[str], bucket: str | None,
+                 order: Sequence[str], value: Column, out: str) -> DataFrame:
     """Add column ``out``: the last non-NULL ``value`` at or before each row along ``order``
     within ``keys`` (NULL before the first one). Carried across buckets by a summary holding
-    one value per bucket."""
+    one value per bucket; ``bucket=None`` windows over ``keys`` alone."""
     keys = list(keys)
+    if bucket is None:
+        w = (Window.partitionBy(*keys).orderBy(*_cols(order))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
     w = (Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = df.withColumn("_ff_in", F.last(value, ignorenulls=True).over(w))
@@ -103,12 +116,16 @@ def fill_forward(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
             .drop("_ff_in", "_ff_carry"))
 
 
-def running_max_before(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                       value: str, out: str) -> DataFrame:
+def running_max_before(df: DataFrame, keys: Sequence[str], bucket: str | None,
+                       order: Sequence[str], value: str, out: str) -> DataFrame:
     """Add column ``out``: the largest ``value`` over the rows strictly before each row along
     ``order`` within ``keys`` (NULL for the first row). Earlier buckets contribute one maximum
-    each through a per-bucket summary."""
+    each through a per-bucket summary; ``bucket=None`` windows over ``keys`` alone."""
     keys = list(keys)
+    if bucket is None:
+        w = (Window.partitionBy(*keys).orderBy(*_cols(order))
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumn(out, F.max(value).over(w))
     w = (Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
          .rowsBetween(Window.unboundedPreceding, -1))
     x = df.withColumn("_rm_in", F.max(value).over(w))

@@ -15,40 +15,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesseltrack.functions import epoch as E
-from vesseltrack.functions.text import (comma_fields, effective_field_count, field,
-                                        is_decimal_text, trim_control)
+from vesseltrack.functions.text import (comma_fields, field, has_four_fields, is_decimal_text,
+                                        trim_control)
 
 REASON = "reason"
 
 
+def _finite(c):
+    return c.isNotNull() & (F.abs(c) < F.lit(float("inf")))
+
+
 def parse_lines(df: DataFrame, line_col: str = "line", unit: str | None = None) -> DataFrame:
     """Add ``ts_ms, ts, mmsi, lat, lon`` and ``reason`` (NULL when the line parses).
 
     ``unit=None`` applies the digit-count rule; ``"seconds"`` or ``"milliseconds"`` declares it.
+    Built as staged projections over named intermediate columns so each field is split,
+    trimmed and validated once per row.
     """
     line = F.col(line_col)
     fields = comma_fields(line)
-    f1, f2, f3, f4 = (trim_control(field(fields, i)) for i in (1, 2, 3, 4))
-    dec = E.to_decimal(F.when(is_decimal_text(f1), f1))
+    x = df.withColumns({f"_f{i}": trim_control(field(fields, i)) for i in (1, 2, 3, 4)})
+    x = x.withColumns({
+        "_ok1": is_decimal_text(F.col("_f1")),
+        "_ok3": is_decimal_text(F.col("_f3")),
+        "_ok4": is_decimal_text(F.col("_f4")),
+        "_four": has_four_fields(line),
+    })
+    dec = E.to_decimal(F.when(F.col("_ok1"), F.col("_f1")))
     if unit is None:
         ts_ms = E.guessed_millis(E.truncated_integer(dec))
     else:
         ts_ms = E.explicit_millis(dec, unit)
-    lat = F.when(is_decimal_text(f3), f3).try_cast("double")
-    lon = F.when(is_decimal_text(f4), f4).try_cast("double")
-    finite = lambda c: c.isNotNull() & (F.abs(c) < F.lit(float("inf")))
+    x = x.withColumns({
+        "_ts": ts_ms,
+        "_lat": F.when(F.col("_ok3"), F.col("_f3")).try_cast("double"),
+        "_lon": F.when(F.col("_ok4"), F.col("_f4")).try_cast("double"),
+    })
     reason = (F.when(line.isNull(), F.lit("null_line"))
-              .when(effective_field_count(fields) < 4, F.lit("too_few_fields"))
-              .when(~is_decimal_text(f1), F.lit("bad_epoch"))
-              .when(ts_ms.isNull() | ~E.fits_timestamp(ts_ms), F.lit("epoch_out_of_range"))
-              .when(~finite(lat), F.lit("bad_lat"))
-              .when(~finite(lon), F.lit("bad_lon")))
-    return (df.withColumn(REASON, reason)
-            .withColumn("ts_ms", F.when(F.col(REASON).isNull(), ts_ms))
-            .withColumn("ts", F.timestamp_millis(F.col("ts_ms")))
-            .withColumn("mmsi", F.when(F.col(REASON).isNull(), f2))
-            .withColumn("lat", F.when(F.col(REASON).isNull(), lat))
-            .withColumn("lon", F.when(F.col(REASON).isNull(), lon)))
+              .when(~F.col("_four"), F.lit("too_few_fields"))
+              .when(~F.col("_ok1"), F.lit("bad_epoch"))
+              .when(F.col("_ts").isNull() | ~E.fits_timestamp(F.col("_ts")),
+                    F.lit("epoch_out_of_range"))
+              .when(~_finite(F.col("_lat")), F.lit("bad_lat"))
+              .when(~_finite(F.col("_lon")), F.lit("bad_lon")))
+    x = x.withColumn(REASON, reason)
+    ok = F.col(REASON).isNull()
+    x = x.withColumns({
+        "ts_ms": F.when(ok, F.col("_ts")),
+        "mmsi": F.when(ok, F.col("_f2")),
+        "lat": F.when(ok, F.col("_lat")),
+        "lon": F.when(ok, F.col("_lon")),
+    })
+    return (x.withColumn("ts", F.timestamp_millis(F.col("ts_ms")))
+            .drop("_f1", "_f2", "_f3", "_f4", "_ok1", "_ok3", "_ok4", "_four", "_ts", "_lat",
+                  "_lon"))
 
 
 def fail_fast(parsed: DataFrame, key_cols: tuple[str, ...] = ("part", "seq")) -> DataFrame:

@@ -65,9 +65,10 @@ def with_vessel_buckets(reports: DataFrame, plan: BucketPlan = BucketPlan("none"
                         layout: Layout = Layout(), time_col: str = "ts_ms",
                         out: str = BUCKET) -> DataFrame:
     """Add ``_vbucket``: 0 for ordinary vessels, a time slice for hot ones. Buckets never
-    decrease along a vessel's time order."""
+    decrease along a vessel's time order. Without hot vessels no column is added, and the
+    ordered operators window over the vessel alone."""
     if plan.mode == "none":
-        return reports.withColumn(out, F.lit(0).cast("bigint"))
+        return reports
     if plan.mode == "uniform":
         return reports.withColumn(
             out, F.floor(F.col(time_col) / F.lit(layout.fallback_bucket_ms)).cast("bigint"))
@@ -78,12 +79,18 @@ def with_vessel_buckets(reports: DataFrame, plan: BucketPlan = BucketPlan("none"
     return x.withColumn(out, bucket.cast("bigint")).drop("_lo", "_width", "_pieces")
 
 
+def bucket_of(reports: DataFrame, name: str = BUCKET) -> str | None:
+    """The bucket column when vessels were split, else None."""
+    return name if name in reports.columns else None
+
+
 def session_frame(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
                   extra_back: int = 2) -> DataFrame:
     """Reports (with ``_vbucket``) plus predecessor structs ``_s_prev1.._s_prev{extra_back}``
     and successor ``_s_next1``, ``session_start_ms``, ``session_start``, ``is_gap_end`` and
     ``is_gap_start``."""
-    x = with_neighbours(reports, [VESSEL], BUCKET, ORDER, ["ts_ms", "lat", "lon"],
+    bucket = bucket_of(reports)
+    x = with_neighbours(reports, [VESSEL], bucket, ORDER, ["ts_ms", "lat", "lon"],
                         back=extra_back, ahead=1, prefix="_s")
     ts = F.col("ts_ms")
     prev_ts, next_ts = F.col("_s_prev1")["ts_ms"], F.col("_s_next1")["ts_ms"]
@@ -91,7 +98,7 @@ def session_frame(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
     is_last = next_ts.isNull() | (next_ts - ts > gap_ms)
     x = (x.withColumn("is_gap_end", is_first)
          .withColumn("is_gap_start", is_last & ~is_first))
-    x = fill_forward(x, [VESSEL], BUCKET, ORDER, F.when(F.col("is_gap_end"), ts),
+    x = fill_forward(x, [VESSEL], bucket, ORDER, F.when(F.col("is_gap_end"), ts),
                      "session_start_ms")
     return x.withColumn("session_start", F.timestamp_millis("session_start_ms"))
 

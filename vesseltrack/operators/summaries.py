@@ -60,9 +60,14 @@ def session_tracks(clean: DataFrame, bucket: str = "_vbucket") -> DataFrame:
     sorted per (session, vessel time bucket), then the per-bucket pieces, few per session, are
     put in bucket order and concatenated.
     """
-    if bucket not in clean.columns:
-        clean = clean.withColumn(bucket, F.lit(0).cast("bigint"))
     point = F.struct("ts_ms", "part", "seq", "ts", "lat", "lon")
+    if bucket not in clean.columns:
+        tracks = clean.groupBy(*SESSION_KEY).agg(F.transform(
+            F.array_sort(F.collect_list(point)),
+            lambda p: F.struct(p["ts"].alias("ts"), p["lat"].alias("lat"),
+                               p["lon"].alias("lon"))).alias("points"))
+        return tracks.select(*SESSION_KEY, F.size("points").cast("bigint").alias("n_points"),
+                             "points")
     pieces = (clean.groupBy(*SESSION_KEY, bucket)
               .agg(F.array_sort(F.collect_list(point)).alias("_pts")))
     pieces = pieces.select(*SESSION_KEY, F.struct(

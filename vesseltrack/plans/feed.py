@@ -14,7 +14,8 @@ from vesseltrack.operators import feed_checks as C
 from vesseltrack.operators.neighbours import running_max_before
 from vesseltrack.operators.parse import parse_lines, parse_reports as parse_op, rejected_lines as rejects_op
 from vesseltrack.operators.repeats import drop_consecutive_repeats as drop_op, mark_repeats
-from vesseltrack.operators.sessions import plan_vessel_buckets, with_vessel_buckets
+from vesseltrack.operators.sessions import (bucket_of, plan_vessel_buckets,
+                                           with_vessel_buckets)
 from vesseltrack.plans.common import feed_reports
 from vesseltrack.sources.tables import read_feed
 
@@ -102,8 +103,8 @@ def out_of_order_reports(spark: SparkSession, base_dir: str,
     reports = reports.withColumn("_arr_ms", whole_millis(F.col("arrival_ts")))
     plan = plan_vessel_buckets(spark, reports, layout, time_col="_arr_ms")
     bucketed = with_vessel_buckets(reports, plan, layout, time_col="_arr_ms", out="_abucket")
-    x = running_max_before(bucketed, ["mmsi"], "_abucket", ["arrival_ts", "part", "seq"],
-                           "ts_ms", "_max_before")
+    x = running_max_before(bucketed, ["mmsi"], bucket_of(bucketed, "_abucket"),
+                           ["arrival_ts", "part", "seq"], "ts_ms", "_max_before")
     return (x.filter(F.col("_max_before") > F.col("ts_ms"))
             .select("part", "seq", "mmsi", "ts_ms", "arrival_ts",
                     (F.col("_max_before") - F.col("ts_ms")).alias("lateness_ms")))

@@ -142,3 +142,13 @@ ANNOTATED_POINTS_SQL = _ANNOTATED_135 + f"\nSELECT {_POINT}, is_noisy FROM annot
 ANNOTATE_TRAJECTORIES_SQL = _ANNOTATED_135 + f"\nSELECT {_POINT} FROM annotated WHERE NOT is_noisy"
 
 ALERT_CLEAN_POINTS_SQL = _ANNOTATED_2 + f"\nSELECT {_POINT} FROM annotated WHERE NOT is_noisy"
+
+ALL = {
+    "drop_consecutive_repeats": DROP_CONSECUTIVE_REPEATS_SQL,
+    "parse_reports": PARSE_REPORTS_SQL,
+    "session_points": SESSION_POINTS_SQL,
+    "track_legs": TRACK_LEGS_SQL,
+    "annotated_points": ANNOTATED_POINTS_SQL,
+    "annotate_trajectories": ANNOTATE_TRAJECTORIES_SQL,
+    "alert_clean_points": ALERT_CLEAN_POINTS_SQL,
+}
