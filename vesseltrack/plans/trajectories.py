@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesseltrack.config import ALERT_GAP_MS, ANNOTATION_GAP_MS, Layout, Thresholds
+from vesseltrack.operators import patterns as P
 from vesseltrack.operators import summaries as S
 from vesseltrack.operators.sessions import session_frame
 from vesseltrack.plans.common import annotated_feed, clean_feed, feed_reports
@@ -125,3 +126,29 @@ def communication_gaps(spark: SparkSession, base_dir: str, gap_ms: int = ANNOTAT
 def speed_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.speed_quantiles_approx(clean_feed(spark, base_dir))
 
+
+
+def long_term_stop_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop alerts: gap end, pause, gap start of one vessel within 20 s (2-minute sessions)."""
+    return P.long_term_stops(clean_feed(spark, base_dir, gap_ms=ALERT_GAP_MS, keep_extra=True))
+
+
+def long_term_stop_alerts_as_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stop pattern as evaluated unkeyed over session close times."""
+    annotated = annotated_feed(spark, base_dir, gap_ms=ALERT_GAP_MS, keep_internal=True)
+    return P.long_term_stops_as_run(P.session_close_table(annotated, ALERT_GAP_MS))
+
+
+def reappearances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First clean point of every 2-minute session."""
+    return P.reappearances(clean_feed(spark, base_dir, gap_ms=ALERT_GAP_MS))
+
+
+def pause_onsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A non-pause clean point directly followed by a pause (2-minute sessions)."""
+    return P.pause_onsets(clean_feed(spark, base_dir, gap_ms=ALERT_GAP_MS, keep_extra=True))
+
+
+def pause_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maximal runs of paused clean points per 135-minute session."""
+    return P.pause_episodes(clean_feed(spark, base_dir, keep_extra=True))
