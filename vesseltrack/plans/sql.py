@@ -45,11 +45,12 @@ parsed AS (
       AND lat_d IS NOT NULL AND isfinite(lat_d) AND lon_d IS NOT NULL AND isfinite(lon_d) AS ok
   FROM numbers)"""
 
-_KEPT = """
+_KEPT_FROM = """
 kept AS (
-  SELECT part, seq, arrival_ts, line FROM (
-    SELECT *, LAG(line) OVER (PARTITION BY part ORDER BY seq) AS prev_line FROM ais_feed)
+  SELECT * EXCLUDE (prev_line) FROM (
+    SELECT *, LAG(line) OVER (PARTITION BY part ORDER BY seq) AS prev_line FROM {feed})
   WHERE line IS NULL OR prev_line IS NULL OR line <> prev_line)"""
+_KEPT = _KEPT_FROM.format(feed="ais_feed")
 
 DROP_CONSECUTIVE_REPEATS_SQL = "WITH" + _KEPT + "\nSELECT part, seq, arrival_ts, line FROM kept"
 
@@ -62,10 +63,11 @@ REJECTED_LINES_SQL = ("WITH" + _FIELDS.format(src="ais_feed") + """
 SELECT part, seq, line, reason FROM parsed WHERE reason IS NOT NULL""")
 
 
-def _annotated(gap_ms: int, wrap: bool = False, skip_second: bool = False) -> str:
+def _annotated(gap_ms: int, wrap: bool = False, skip_second: bool = False,
+               feed: str = "ais_feed", prelude: str = "") -> str:
     db = "least(abs(b - b0), 360 - abs(b - b0))" if wrap else "abs(b - b0)"
     second = "(NOT is_gap_end AND prev_first)" if skip_second else "FALSE"
-    return ("WITH" + _KEPT + "," + _FIELDS.format(src="kept") + f""",
+    return ("WITH" + prelude + _KEPT_FROM.format(feed=feed) + "," + _FIELDS.format(src="kept") + f""",
 reports AS (
   SELECT part, seq, ts_ms, f2 AS mmsi, lat_d AS lat, lon_d AS lon FROM parsed WHERE ok),
 nb AS (
@@ -359,6 +361,52 @@ SELECT p.part, count(*) AS n_records, count(*) FILTER (WHERE p.line IS NULL) AS
        max(p.seq) - min(p.seq) + 1 - count(*) AS n_missing
 FROM parsed p JOIN rep r ON p.part = r.part AND p.seq = r.seq GROUP BY p.part"""
 
+# Landed files as numbered lines: each LF, CRLF or lone CR ends a line, a final terminator adds
+# no empty line, an empty body has none.
+_LINES = r"""
+split AS (
+  SELECT path, regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS ls
+  FROM landing_files WHERE body <> ''),
+lines AS (
+  SELECT path, CAST(generate_subscripts(ls, 1) AS BIGINT) AS line_no, unnest(ls) AS line
+  FROM split)"""
+
+READ_LANDED_FILES_SQL = "WITH" + _LINES + "\nSELECT path, line_no, line FROM lines"
+
+PUBLISH_FILES_TO_TOPIC_SQL = "WITH" + _LINES + r""",
+keyed AS (SELECT *, string_split(line, ',') AS f FROM lines)
+SELECT path, line_no,
+       CASE WHEN len(f) >= 2 THEN regexp_replace(regexp_replace(f[2], '^[\x00-\x20]+', ''),
+                                                 '[\x00-\x20]+$', '') END AS key,
+       line AS value
+FROM keyed"""
+
+DUPLICATE_LANDED_FILES_SQL = """
+SELECT path, modified_ts, original_path FROM (
+  SELECT path, modified_ts,
+         first_value(path) OVER (PARTITION BY body ORDER BY modified_ts, path) AS original_path,
+         row_number() OVER (PARTITION BY body ORDER BY modified_ts, path) AS rn
+  FROM landing_files)
+WHERE rn > 1"""
+
+_LANDED_FEED = "WITH" + _LINES + """,
+landed_feed AS (SELECT path AS part, line_no AS seq, line FROM lines),"""
+
+REJECTED_FILE_LINES_SQL = (_LANDED_FEED + _KEPT_FROM.format(feed="landed_feed") + ","
+                           + _FIELDS.format(src="kept") + """
+SELECT part AS path, seq AS line_no, line, reason FROM parsed WHERE reason IS NOT NULL""")
+
+ANNOTATE_LANDED_FILES_SQL = _annotated(
+    ANNOTATION_GAP_MS, feed="landed_feed", prelude=(_LINES + """,
+landed_feed AS (SELECT path AS part, line_no AS seq, line FROM lines),""")) + """
+SELECT part AS path, seq AS line_no, mmsi, ts_ms, ts, lat, lon, session_start, prev_ts_ms,
+       distance_m, speed_kmh, bearing_deg, is_gap_end, is_gap_start, is_pause, is_speed_change,
+       is_turn
+FROM annotated WHERE NOT is_noisy"""
+
+SENSOR_FEED_MONITOR_SQL = """
+SELECT part, seq, 'Stream Value: ' || coalesce(line, 'null') AS tagged FROM sensor_feed"""
+
 ALL = {
     "drop_consecutive_repeats": DROP_CONSECUTIVE_REPEATS_SQL,
     "parse_reports": PARSE_REPORTS_SQL,
@@ -397,4 +445,13 @@ ALL = {
     "foreign_sensor_lines": FOREIGN_SENSOR_LINES_SQL,
     "feed_volume_per_minute": FEED_VOLUME_PER_MINUTE_SQL,
     "feed_quality_by_partition": FEED_QUALITY_BY_PARTITION_SQL,
+    "read_landed_files": READ_LANDED_FILES_SQL,
+    "ingest_landed_files_stream": READ_LANDED_FILES_SQL,
+    "publish_files_to_topic": PUBLISH_FILES_TO_TOPIC_SQL,
+    "duplicate_landed_files": DUPLICATE_LANDED_FILES_SQL,
+    "rejected_file_lines": REJECTED_FILE_LINES_SQL,
+    "annotate_landed_files": ANNOTATE_LANDED_FILES_SQL,
+    "sensor_feed_monitor": SENSOR_FEED_MONITOR_SQL,
+    "drop_consecutive_repeats_stream": DROP_CONSECUTIVE_REPEATS_SQL,
+    "upsert_vessel_positions_stream": LAST_KNOWN_POSITIONS_SQL,
 }
