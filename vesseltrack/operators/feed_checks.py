@@ -11,7 +11,6 @@ from vesseltrack.functions import epoch as E
 from vesseltrack.functions.text import (comma_fields, drop_one_trailing_cr, field,
                                         is_decimal_text, trim_control, utf8_length)
 from vesseltrack.functions.timeutil import utc_hour, utc_minute, whole_millis
-from vesseltrack.operators.parse import REASON
 
 # A sensor record: int, int, decimal, decimal, decimal, int; no spaces.
 _INT = r"-?[0-9]+"
@@ -86,7 +85,7 @@ def feed_volume_per_minute(feed: DataFrame) -> DataFrame:
 def feed_quality(marked_parsed: DataFrame) -> DataFrame:
     """Per-partition health from records carrying ``is_repeat`` and the parse ``reason``."""
     seq = F.col("seq")
-    rejected = F.col(REASON).isNotNull()
+    rejected = ~F.col("_ok")
     return (marked_parsed.groupBy("part")
             .agg(F.count(F.lit(1)).alias("n_records"),
                  _n(F.col("line").isNull()).alias("n_null"),
@@ -104,7 +103,7 @@ def epoch_unit_audit(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     dec = E.to_decimal(F.when(is_decimal_text(f1), f1))
     n = E.truncated_integer(dec)
     digits = F.length(n.cast("string"))
-    ok = parsed.filter(F.col(REASON).isNull())
+    ok = parsed.filter(F.col("_ok"))
     return (ok.groupBy("part")
             .agg(_n(digits == 10).alias("n_seconds"), _n(digits == 13).alias("n_millis"),
                  _n((digits != 10) & (digits != 13)).alias("n_other"),

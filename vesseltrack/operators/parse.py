@@ -21,61 +21,69 @@ from vesseltrack.functions.text import (comma_fields, field, has_four_fields, is
 REASON = "reason"
 
 
+# One pattern that accepts a whole line: a decimal epoch, any id, decimal lat and lon, each
+# number with U+0000..U+0020 padding, then optional further fields.
+_PAD = r"[\x00-\x20]*"
+_DEC = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+LINE_PATTERN = (rf"(?s)^{_PAD}{_DEC}{_PAD},[^,]*,{_PAD}{_DEC}{_PAD},{_PAD}{_DEC}{_PAD}"
+                r"(?:,.*)?\z")
+
+
 def _finite(c):
     return c.isNotNull() & (F.abs(c) < F.lit(float("inf")))
 
 
 def parse_lines(df: DataFrame, line_col: str = "line", unit: str | None = None) -> DataFrame:
-    """Add ``ts_ms, ts, mmsi, lat, lon`` and ``reason`` (NULL when the line parses).
+    """Add ``ts_ms, ts, mmsi, lat, lon`` (NULL unless the line parses), ``_ok`` and ``reason``
+    (NULL when the line parses).
 
     ``unit=None`` applies the digit-count rule; ``"seconds"`` or ``"milliseconds"`` declares it.
-    Built as staged projections over named intermediate columns so each field is split,
-    trimmed and validated once per row.
+    Acceptance is one regular expression over the line plus range checks, so a filter on it
+    stays cheap wherever the optimizer places it; the reject label is only worked out for the
+    rows that need it.
     """
     line = F.col(line_col)
     fields = comma_fields(line)
     x = df.withColumns({f"_f{i}": trim_control(field(fields, i)) for i in (1, 2, 3, 4)})
-    x = x.withColumns({
-        "_ok1": is_decimal_text(F.col("_f1")),
-        "_ok3": is_decimal_text(F.col("_f3")),
-        "_ok4": is_decimal_text(F.col("_f4")),
-        "_four": has_four_fields(line),
-    })
-    dec = E.to_decimal(F.when(F.col("_ok1"), F.col("_f1")))
+    dec = E.to_decimal(F.col("_f1"))
     if unit is None:
         ts_ms = E.guessed_millis(E.truncated_integer(dec))
     else:
         ts_ms = E.explicit_millis(dec, unit)
     x = x.withColumns({
+        "_shape": F.coalesce(line.rlike(LINE_PATTERN), F.lit(False)),
         "_ts": ts_ms,
-        "_lat": F.when(F.col("_ok3"), F.col("_f3")).try_cast("double"),
-        "_lon": F.when(F.col("_ok4"), F.col("_f4")).try_cast("double"),
+        "_lat": F.col("_f3").try_cast("double"),
+        "_lon": F.col("_f4").try_cast("double"),
     })
-    reason = (F.when(line.isNull(), F.lit("null_line"))
-              .when(~F.col("_four"), F.lit("too_few_fields"))
-              .when(~F.col("_ok1"), F.lit("bad_epoch"))
+    ok = (F.col("_shape") & F.coalesce(E.fits_timestamp(F.col("_ts")), F.lit(False))
+          & _finite(F.col("_lat")) & _finite(F.col("_lon")))
+    x = x.withColumn("_ok", ok)
+    reason = (F.when(F.col("_ok"), F.lit(None).cast("string"))
+              .when(line.isNull(), F.lit("null_line"))
+              .when(~has_four_fields(line), F.lit("too_few_fields"))
+              .when(~is_decimal_text(F.col("_f1")), F.lit("bad_epoch"))
               .when(F.col("_ts").isNull() | ~E.fits_timestamp(F.col("_ts")),
                     F.lit("epoch_out_of_range"))
-              .when(~_finite(F.col("_lat")), F.lit("bad_lat"))
-              .when(~_finite(F.col("_lon")), F.lit("bad_lon")))
-    x = x.withColumn(REASON, reason)
-    ok = F.col(REASON).isNull()
+              .when(~is_decimal_text(F.col("_f3")) | ~_finite(F.col("_lat")), F.lit("bad_lat"))
+              .otherwise(F.lit("bad_lon")))
+    keep = F.col("_ok")
     x = x.withColumns({
-        "ts_ms": F.when(ok, F.col("_ts")),
-        "mmsi": F.when(ok, F.col("_f2")),
-        "lat": F.when(ok, F.col("_lat")),
-        "lon": F.when(ok, F.col("_lon")),
+        REASON: reason,
+        "ts_ms": F.when(keep, F.col("_ts")),
+        "mmsi": F.when(keep, F.col("_f2")),
+        "lat": F.when(keep, F.col("_lat")),
+        "lon": F.when(keep, F.col("_lon")),
     })
     return (x.withColumn("ts", F.timestamp_millis(F.col("ts_ms")))
-            .drop("_f1", "_f2", "_f3", "_f4", "_ok1", "_ok3", "_ok4", "_four", "_ts", "_lat",
-                  "_lon"))
+            .drop("_f1", "_f2", "_f3", "_f4", "_shape", "_ts", "_lat", "_lon"))
 
 
 def fail_fast(parsed: DataFrame, key_cols: tuple[str, ...] = ("part", "seq")) -> DataFrame:
     """Stop the job on the first unparseable record instead of quarantining it."""
     msg = F.concat_ws(" ", F.lit("unparseable record"),
                       *[F.col(c).cast("string") for c in key_cols], F.col(REASON))
-    return parsed.withColumn(REASON, F.when(F.col(REASON).isNotNull(), F.raise_error(msg)))
+    return parsed.withColumn("_ok", F.when(~F.col("_ok"), F.raise_error(msg)).otherwise(F.lit(True)))
 
 
 def parse_reports(df: DataFrame, line_col: str = "line", unit: str | None = None,
@@ -84,13 +92,11 @@ def parse_reports(df: DataFrame, line_col: str = "line", unit: str | None = None
     parsed = parse_lines(df, line_col, unit)
     if strict:
         parsed = fail_fast(parsed, keep)
-    return (parsed.filter(F.col(REASON).isNull())
-            .select(*keep, "ts_ms", "ts", "mmsi", "lat", "lon"))
+    return parsed.filter(F.col("_ok")).select(*keep, "ts_ms", "ts", "mmsi", "lat", "lon")
 
 
 def rejected_lines(df: DataFrame, line_col: str = "line", unit: str | None = None,
                    keep: tuple[str, ...] = ("part", "seq")) -> DataFrame:
     """Quarantine: ``*keep, line, reason`` for every record that does not parse."""
     parsed = parse_lines(df, line_col, unit)
-    return (parsed.filter(F.col(REASON).isNotNull())
-            .select(*keep, F.col(line_col), REASON))
+    return parsed.filter(~F.col("_ok")).select(*keep, F.col(line_col), REASON)

@@ -34,29 +34,38 @@ class BucketPlan:
 
 
 def plan_vessel_buckets(spark, reports: DataFrame, layout: Layout = Layout(),
-                        time_col: str = "ts_ms") -> BucketPlan:
+                        time_col: str = "ts_ms", ids: DataFrame | None = None) -> BucketPlan:
     """Find vessels with more than ``layout.hot_key_rows`` reports and slice their time range.
 
-    The hot list is fetched with ``limit(max_hot_keys + 1)``, so what reaches the driver and is
-    broadcast later has a known bound. Each hot vessel is cut into pieces of about a quarter of
-    ``hot_key_rows`` reports between its 1st and 99th time percentiles (faulty clocks far
-    outside land in the two end slices).
+    Two bounded steps. First the reports (or the cheaper ``ids`` frame, a ``mmsi`` column whose
+    counts bound the real ones from above) are counted per vessel with partial aggregation, and
+    at most ``max_hot_keys + 1`` hot ids reach the driver. Only when there are hot vessels is a
+    second job run: the hot list is broadcast (its size is bounded by that limit) and each hot
+    vessel is cut into pieces of about a quarter of ``hot_key_rows`` reports between its 1st
+    and 99th time percentiles (faulty clocks far outside land in the two end slices).
     """
-    stats = (reports.groupBy(VESSEL)
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(time_col, [0.01, 0.99], 1000).alias("_q"))
-             .filter(F.col("_n") > layout.hot_key_rows))
-    hot = stats.limit(layout.max_hot_keys + 1).collect()
+    counted = ids if ids is not None else reports
+    hot = (counted.groupBy(VESSEL).agg(F.count(F.lit(1)).alias("_n"))
+           .filter(F.col("_n") > layout.hot_key_rows)
+           .limit(layout.max_hot_keys + 1).collect())
     if not hot:
         return BucketPlan("none")
     if len(hot) > layout.max_hot_keys:
         return BucketPlan("uniform")
+    hot_df = spark.createDataFrame([(r[VESSEL],) for r in hot], "mmsi string")
+    stats = (reports.join(F.broadcast(hot_df), VESSEL)
+             .groupBy(VESSEL)
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.percentile_approx(time_col, [0.01, 0.99], 1000).alias("_q"))
+             .collect())
     rows = []
-    for r in hot:
-        pieces = -(-PIECES_PER_HOT_SHARE * r["_n"] // layout.hot_key_rows)
+    for r in stats:
+        pieces = max(1, -(-PIECES_PER_HOT_SHARE * r["_n"] // layout.hot_key_rows))
         lo, hi = int(r["_q"][0]), int(r["_q"][1])
         width = max(1, -(-(hi - lo + 1) // pieces))
         rows.append((r[VESSEL], lo, width, pieces))
+    if not rows:
+        return BucketPlan("none")
     table = spark.createDataFrame(rows, "mmsi string, _lo bigint, _width bigint, _pieces bigint")
     return BucketPlan("hot", table)
 

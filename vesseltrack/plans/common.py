@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vesseltrack.config import ANNOTATION_GAP_MS, Layout, Thresholds
+from vesseltrack.functions.text import comma_fields, field, trim_control
 from vesseltrack.operators.movement import annotate, drop_noise
 from vesseltrack.operators.parse import parse_reports
 from vesseltrack.operators.repeats import drop_consecutive_repeats
@@ -16,11 +18,12 @@ def feed_reports(spark: SparkSession, feed: DataFrame, layout: Layout = Layout()
                  keep: tuple[str, ...] = ("part", "seq")) -> DataFrame:
     """Reports of a raw feed after adjacent repeats are dropped, with vessel buckets.
 
-    The hot-vessel pre-pass counts the parsed feed without the repeat step (a cheap scan and
-    partial aggregate); its counts bound the real ones from above, which is all the bucket
-    plan needs.
+    The hot-vessel pre-pass counts the raw id field of every record (no parsing, no repeat
+    step: a scan and a partial aggregate); those counts bound the real ones from above, which
+    is all the bucket plan needs. Lines are parsed only if some vessel turns out hot.
     """
-    plan = plan_vessel_buckets(spark, parse_reports(feed, keep=keep), layout)
+    ids = feed.select(trim_control(field(comma_fields(F.col("line")), 2)).alias("mmsi"))
+    plan = plan_vessel_buckets(spark, parse_reports(feed, keep=keep), layout, ids=ids)
     kept = drop_consecutive_repeats(feed, layout=layout)
     return with_vessel_buckets(parse_reports(kept, keep=keep), plan, layout)
 

@@ -17,11 +17,21 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer partitions than there are
+    task slots (a single large unsplittable file, for example). Many-file tables scan in
+    parallel already and are returned unchanged; the check only plans the scan."""
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    return spread(spark, reader.parquet(table_path(base_dir, name)))
 
 
 def read_feed(spark: SparkSession, base_dir: str, name: str = "ais_feed") -> DataFrame:
