@@ -8,7 +8,7 @@ import os
 import pytest
 
 import compare as C
-from vesseltrack.plans import export, feed, landing, sql, streams, trajectories
+from vesseltrack.plans import export, feed, incremental, landing, sql, streams, trajectories
 
 PLANS = {
     "parse_reports": feed.parse_reports,
@@ -57,6 +57,7 @@ PLANS = {
     "sensor_feed_monitor": streams.sensor_feed_monitor,
     "drop_consecutive_repeats_stream": streams.drop_consecutive_repeats_stream,
     "upsert_vessel_positions_stream": streams.upsert_vessel_positions_stream,
+    "annotate_trajectories_incremental": incremental.annotate_trajectories_incremental,
 }
 
 

@@ -454,4 +454,5 @@ ALL = {
     "sensor_feed_monitor": SENSOR_FEED_MONITOR_SQL,
     "drop_consecutive_repeats_stream": DROP_CONSECUTIVE_REPEATS_SQL,
     "upsert_vessel_positions_stream": LAST_KNOWN_POSITIONS_SQL,
+    "annotate_trajectories_incremental": ANNOTATE_TRAJECTORIES_SQL,
 }
