@@ -407,6 +407,9 @@ FROM annotated WHERE NOT is_noisy"""
 SENSOR_FEED_MONITOR_SQL = """
 SELECT part, seq, 'Stream Value: ' || coalesce(line, 'null') AS tagged FROM sensor_feed"""
 
+ARCHIVE_TOPIC_TO_TEXT_SQL = r"""
+SELECT regexp_replace(line, '\r$', '') AS line FROM ais_feed WHERE line IS NOT NULL"""
+
 ALL = {
     "drop_consecutive_repeats": DROP_CONSECUTIVE_REPEATS_SQL,
     "parse_reports": PARSE_REPORTS_SQL,
@@ -455,4 +458,5 @@ ALL = {
     "drop_consecutive_repeats_stream": DROP_CONSECUTIVE_REPEATS_SQL,
     "upsert_vessel_positions_stream": LAST_KNOWN_POSITIONS_SQL,
     "annotate_trajectories_incremental": ANNOTATE_TRAJECTORIES_SQL,
+    "archive_topic_to_text": ARCHIVE_TOPIC_TO_TEXT_SQL,
 }
