@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesseltrack.llm import bpe, language, mixing, pii, quality
+from vesseltrack.llm import bpe, embeddings, jaccard, language, lm, mixing, pii, quality
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,19 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of every document in a mix whose sources weigh 1, 2, 3 in turn."""
     docs = read(spark, base_dir, "documents")
     return mixing.mix_sources(docs, mixing.cycled_weights(docs)).drop("source")
+
+
+def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate vectors over all embeddings."""
+    return embeddings.near_vectors(read(spark, base_dir, "embeddings"))
+
+
+def near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return jaccard.near_copies(read(spark, base_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document, learnt outside the held-out fifth."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return lm.score_documents(docs, "crc32(cast(coalesce(cast(doc_id AS string), '') AS binary)) % 5 <> 1")
