@@ -201,9 +201,13 @@ def _compare(group: pa.Table, full: bool) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "sure": pa.array(sure, pa.bool_())})
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Add ``linked`` to pairs ``a, b, sure``: they meet under every order, and enough of their
-    tokens are shared."""
+    tokens are shared. Only sets that are in a pair are built, from the texts."""
+    pairs = saved(pairs, "shingle-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = saved(_token_sets(texts, members.join(wanted, "set_id", "left_semi").select("doc_id")), "shingle-tokens")
+
     def run(batches):
         for batch in batches:
             linked = []
@@ -217,20 +221,22 @@ def _verify(pairs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFram
 
     x = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("x"))
     y = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "sure", "x", "y").mapInArrow(run, "a bigint, b bigint, sure boolean, linked boolean")
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "sure", "x", "y")
+    return saved(both.mapInArrow(run, "a bigint, b bigint, sure boolean, linked boolean"), "shingle-links")
 
 
-def _token_sets(docs: DataFrame, text: str, doc_id: str, wanted: DataFrame) -> DataFrame:
-    """Whole token sets ``set_id, tokens`` of the documents in ``wanted`` (``doc_id, set_id``).
+def _token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Whole token sets ``set_id, tokens`` of the documents in ``wanted`` (``doc_id``), and of a
+    few others.
 
-    A bit map of their ids, of fixed size, is broadcast to skip most other documents while the
-    texts are read, so no text is shuffled; the join after it is exact."""
+    A bit map of the wanted ids, of fixed size, is broadcast to skip most other documents while
+    the texts are read, so no text is shuffled."""
     def spot(c: str):
         return F.xxhash64(F.col(c)).bitwiseAND(F.lit((1 << 24) - 1))
     bit = F.expr("shiftleft(1L, CAST(spot & 63 AS INT))")
     marks = (wanted.select(spot("doc_id").alias("spot")).groupBy(F.shiftright("spot", 6).alias("at"))
              .agg(F.bit_or(bit).alias("marks")))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("spot", spot("doc_id"))
+    rows = texts.withColumn("spot", spot("doc_id"))
     rows = rows.join(F.broadcast(marks), F.shiftright("spot", 6) == F.col("at")).where(F.col("marks").bitwiseAND(bit) != 0)
 
     def make(texts):
@@ -238,8 +244,7 @@ def _token_sets(docs: DataFrame, text: str, doc_id: str, wanted: DataFrame) -> D
         names = [int.from_bytes(hashlib.blake2b(v.tobytes(), digest_size=8).digest(), "little", signed=True) for v in sets]
         return [names, [v.tobytes() for v in sets]]
 
-    found = add_columns(rows, "text", "set_id bigint, tokens binary", make, ["doc_id"])
-    return found.join(wanted, ["doc_id", "set_id"], "left_semi").dropDuplicates(["set_id"]).select("set_id", "tokens")
+    return add_columns(rows, "text", "set_id bigint, tokens binary", make, [])
 
 
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -264,23 +269,20 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     one = F.struct("doc_id", F.col("n_shingles").alias("n"), "bits")
     members = saved(first.join(groups.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min(one).alias("m")).select("set_id", "m.*"), "shingle-members")
-    tokens = saved(_token_sets(docs, text, doc_id, members.select("doc_id", "set_id")), "shingle-tokens")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     # First links that look certain, as many as join the members of a group, and all doubtful
     # ones. Where a certain link fails, it may have hidden others, so those groups are compared
     # in full; so are groups of several blocks, for members outside the largest component.
     parts = members.select("set_id", F.col("set_id").alias("component"))
     rows = groups.join(members.drop("doc_id"), "set_id")
-    checked = saved(_verify(_candidates(rows.join(parts, "set_id"), False), tokens, frequent), "shingle-links")
-    links = checked.where("linked").select("a", "b")
+    checked, links, parts = _link(_candidates(rows.join(parts, "set_id"), False), None, members, texts, frequent)
     failed = checked.where("sure AND NOT linked").select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     again = saved(groups.join(failed, "set_id", "left_semi").select("group")
                   .union(groups.where(F.col("members") > BLOCK).select("group")).distinct(), "shingle-again")
-    parts = _parts(members, links)
     if not again.isEmpty():
         rows = rows.join(again, "group", "left_semi").join(parts, "set_id")
-        checked = saved(_verify(_candidates(rows, True), tokens, frequent), "shingle-links")
-        parts = _parts(members, links.union(checked.where("linked").select("a", "b")))
+        parts = _link(_candidates(rows, True), links, members, texts, frequent)[2]
 
     known = sets.select("doc_id", "n_shingles", "set_id").join(parts, "set_id", "left")
     known = known.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
@@ -289,6 +291,27 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _link(pairs: DataFrame, links: DataFrame | None, members: DataFrame, texts: DataFrame,
+          frequent: np.ndarray) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Verify pairs and join components: the verified pairs, all links so far, the components.
+
+    One pair of each set comes first, that with the smallest other set. Of the rest only pairs
+    between different components are left to verify, so few whole sets are moved."""
+    pairs = saved(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "sure").distinct(), "shingle-pairs")
+    best = pairs.groupBy("a").agg(F.min(F.struct((~F.col("sure")).alias("doubtful"), "b")).alias("m"))
+    best = best.select("a", F.col("m.b").alias("b"), (~F.col("m.doubtful")).alias("sure"))
+    checked = _verify(best, texts, members, frequent)
+    new = checked.where("linked").select("a", "b")
+    links = new if links is None else links.union(new)
+    parts = _parts(members, links)
+    x = parts.select(F.col("set_id").alias("a"), F.col("component").alias("of_a"))
+    y = parts.select(F.col("set_id").alias("b"), F.col("component").alias("of_b"))
+    rest = pairs.join(x, "a").join(y, "b").where("of_a <> of_b").select("a", "b", "sure")
+    rest = _verify(rest.join(checked.select("a", "b"), ["a", "b"], "left_anti"), texts, members, frequent)
+    links = links.union(rest.where("linked").select("a", "b"))
+    return checked.union(rest), links, _parts(members, links)
+
+
 def _parts(members: DataFrame, links: DataFrame) -> DataFrame:
     """``set_id, component`` of all members, also of those without a link."""
     return saved(members.select("set_id").join(components(links), F.col("set_id") == F.col("node"), "left")
