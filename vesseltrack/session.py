@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,17 +36,12 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints and intermediate tables, from ``spark.checkpoint.dir``.
 
-    Uses ``spark.checkpoint.dir`` from the session (the cluster's shared folder). A default is
-    set only when the setting is absent, which happens in local runs.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    There is no default: a folder of one machine would be lost to the others."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"vesseltrack-ckpt-{uuid.uuid4().hex[:8]}")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
