@@ -137,7 +137,7 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, text: str, doc_id: str, frequent: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, set_id`` of every document, and for the first document of each set
+    """``doc_id, text_key, n_shingles, set_id`` of every document, and for the first document of each set
     in a task also ``prefix`` (first tokens) and ``bits``. Equal sets have equal ids."""
     seen: set[int] = set()  # every task starts with its own empty copy
 
@@ -154,8 +154,8 @@ def document_sets(docs: DataFrame, text: str, doc_id: str, frequent: np.ndarray)
                 out[3].append(_bit_map(values) if new else None)
         return out
 
-    return add_columns(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text",
-                       "n_shingles bigint, set_id bigint, prefix array<bigint>, bits binary", make, ["doc_id"])
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text"))
+    return add_columns(rows, "text", "n_shingles bigint, set_id bigint, prefix array<bigint>, bits binary", make, ["doc_id", "text_key"])
 
 
 def _compare(group: pa.Table, full: bool) -> pa.Table:
@@ -203,48 +203,46 @@ def _compare(group: pa.Table, full: bool) -> pa.Table:
 
 def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Add ``linked`` to pairs ``a, b, sure``: they meet under every order, and enough of their
-    tokens are shared. Only sets that are in a pair are built, from the texts."""
+    tokens are shared.
+
+    The texts travel, not their token sets, which are several times larger: that of ``a`` goes
+    to ``b``, where both sets are built."""
     pairs = saved(pairs, "shingle-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = saved(_token_sets(texts, members.join(wanted, "set_id", "left_semi").select("doc_id")), "shingle-tokens")
+    one = members.select("set_id", "doc_id", "text_key")
+    x = _texts(texts, pairs.join(one.withColumnRenamed("set_id", "a"), "a")).select("a", "b", "sure", F.col("text").alias("x"))
+    y = _texts(texts, pairs.select("b").distinct().join(one.withColumnRenamed("set_id", "b"), "b")).select("b", F.col("text").alias("y"))
 
     def run(batches):
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column(3), batch.column(4)):
-                x, y = np.frombuffer(x.as_py(), _U), np.frombuffer(y.as_py(), _U)
-                shared = 0
-                if all(len(np.intersect1d(_ordered(x, frequent, o), _ordered(y, frequent, o), True)) for o in ORDERS):
-                    shared = len(np.intersect1d(x, y, True))
-                linked.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
+            for lo, hi, data, offsets in chunks(batch.column(3)):
+                others = (v for _, _, *part in chunks(batch.column(4)[lo:hi]) for v in shingle_values(*part))
+                for x, y in zip(shingle_values(data, offsets), others):
+                    shared = 0
+                    if all(len(np.intersect1d(_ordered(x, frequent, o), _ordered(y, frequent, o), True)) for o in ORDERS):
+                        shared = len(np.intersect1d(x, y, True))
+                    linked.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(linked, pa.bool_())], names=["a", "b", "sure", "linked"])
 
-    x = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("x"))
-    y = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("y"))
-    both = pairs.join(x, "a").join(y, "b").select("a", "b", "sure", "x", "y")
-    return saved(both.mapInArrow(run, "a bigint, b bigint, sure boolean, linked boolean"), "shingle-links")
+    both = x.join(y, "b").select("a", "b", "sure", "x", "y")
+    return saved(both.mapInArrow(run, "a bigint, b bigint, sure boolean, linked boolean").distinct(), "shingle-links")
+
 
+def _texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``text`` to the rows of ``wanted`` by ``doc_id, text_key``.
 
-def _token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Whole token sets ``set_id, tokens`` of the documents in ``wanted`` (``doc_id``), and of a
-    few others.
+    A bit map of the wanted keys, of fixed size, is broadcast to skip most other documents while
+    the texts are read, so only wanted texts are shuffled, and none if ``wanted`` is small."""
+    wanted = saved(wanted, "shingle-wanted")
 
-    A bit map of the wanted ids, of fixed size, is broadcast to skip most other documents while
-    the texts are read, so no text is shuffled."""
-    def spot(c: str):
-        return F.xxhash64(F.col(c)).bitwiseAND(F.lit((1 << 24) - 1))
+    def spot():
+        return F.col("text_key").bitwiseAND(F.lit((1 << 24) - 1))
     bit = F.expr("shiftleft(1L, CAST(spot & 63 AS INT))")
-    marks = (wanted.select(spot("doc_id").alias("spot")).groupBy(F.shiftright("spot", 6).alias("at"))
+    marks = (wanted.select(spot().alias("spot")).groupBy(F.shiftright("spot", 6).alias("at"))
              .agg(F.bit_or(bit).alias("marks")))
-    rows = texts.withColumn("spot", spot("doc_id"))
+    rows = texts.withColumn("text_key", F.xxhash64("text")).withColumn("spot", spot())
     rows = rows.join(F.broadcast(marks), F.shiftright("spot", 6) == F.col("at")).where(F.col("marks").bitwiseAND(bit) != 0)
-
-    def make(texts):
-        sets = [v for _, _, data, offsets in chunks(texts) for v in shingle_values(data, offsets)]
-        names = [int.from_bytes(hashlib.blake2b(v.tobytes(), digest_size=8).digest(), "little", signed=True) for v in sets]
-        return [names, [v.tobytes() for v in sets]]
-
-    return add_columns(rows, "text", "set_id bigint, tokens binary", make, [])
+    return rows.select("doc_id", "text_key", "text").join(wanted, ["doc_id", "text_key"])
 
 
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -266,7 +264,7 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
            .withColumn("group", F.bit_xor(F.xxhash64("set_id")).over(same)).where("low <> high"))
     groups = saved(met.select(F.xxhash64("low", "high", "members", "group").alias("group"), "members", "set_id").distinct(),
                    "shingle-groups")
-    one = F.struct("doc_id", F.col("n_shingles").alias("n"), "bits")
+    one = F.struct("doc_id", "text_key", F.col("n_shingles").alias("n"), "bits")
     members = saved(first.join(groups.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min(one).alias("m")).select("set_id", "m.*"), "shingle-members")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -275,7 +273,7 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     # ones. Where a certain link fails, it may have hidden others, so those groups are compared
     # in full; so are groups of several blocks, for members outside the largest component.
     parts = members.select("set_id", F.col("set_id").alias("component"))
-    rows = groups.join(members.drop("doc_id"), "set_id")
+    rows = groups.join(members.drop("doc_id", "text_key"), "set_id")
     checked, links, parts = _link(_candidates(rows.join(parts, "set_id"), False), None, members, texts, frequent)
     failed = checked.where("sure AND NOT linked").select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     again = saved(groups.join(failed, "set_id", "left_semi").select("group")
