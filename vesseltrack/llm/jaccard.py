@@ -110,13 +110,24 @@ def _ordered(values: np.ndarray, frequent: np.ndarray, factor: int = 1) -> np.nd
     return values[np.lexsort((values * _U(factor), late))[:_prefix_size(len(values))]]
 
 
-def _bit_map(values: np.ndarray) -> bytes:
+def _bit_map(values: np.ndarray, bits: int = MAP_BITS) -> bytes:
     """Parity of the number of tokens that fall on each bit. Two maps differ in no more bits
     than the sets have tokens that only one of them holds."""
-    odd = np.bincount((values >> _U(40)).astype(np.int64) % MAP_BITS, minlength=MAP_BITS) & 1
+    odd = np.bincount((values >> _U(40)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _wide_map(values: np.ndarray) -> bytes | None:
+    """A map with about a bit per token, for sets that fill the usual one with noise."""
+    return _bit_map(values, min(1 << 24, 1 << (len(values) - 1).bit_length())) if len(values) > MAP_BITS else None
+
+
+def _map_distance(x: bytes, y: bytes) -> int:
+    """Bits in which two maps differ; the wider one is folded to the other's size."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), 0)).sum())
+
+
 def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """Shingles in more than ``FREQUENT_SHARE`` of the documents, counted over all of them.
 
@@ -138,11 +149,11 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 def document_sets(docs: DataFrame, text: str, doc_id: str, frequent: np.ndarray) -> DataFrame:
     """``doc_id, text_key, n_shingles, set_id`` of every document, and for the first document of each set
-    in a task also ``prefix`` (first tokens) and ``bits``. Equal sets have equal ids."""
+    in a task also ``prefix`` (first tokens), ``bits`` and ``wide`` (maps). Equal sets have equal ids."""
     seen: set[int] = set()  # every task starts with its own empty copy
 
     def make(texts):
-        out = [[], [], [], []]
+        out = [[], [], [], [], []]
         for _, _, data, offsets in chunks(texts):
             for values in shingle_values(data, offsets):
                 name = int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
@@ -152,10 +163,11 @@ def document_sets(docs: DataFrame, text: str, doc_id: str, frequent: np.ndarray)
                 out[1].append(name)
                 out[2].append(_ordered(values, frequent).view(np.int64) if new else None)
                 out[3].append(_bit_map(values) if new else None)
+                out[4].append(_wide_map(values) if new else None)
         return out
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text"))
-    return add_columns(rows, "text", "n_shingles bigint, set_id bigint, prefix array<bigint>, bits binary", make, ["doc_id", "text_key"])
+    return add_columns(rows, "text", "n_shingles bigint, set_id bigint, prefix array<bigint>, bits binary, wide binary", make, ["doc_id", "text_key"])
 
 
 def _compare(group: pa.Table, full: bool) -> pa.Table:
@@ -175,7 +187,8 @@ def _compare(group: pa.Table, full: bool) -> pa.Table:
         differ = (MAP_BITS - signs[rows] @ signs[others].T) / 2
         allowed = (n[rows][:, None] + n[others]) * ((100 - PERCENT) / (100 + PERCENT)) + 1e-9
         guess = -MAP_BITS / 2 * np.log(np.maximum(1 - 2 * differ / MAP_BITS, 1e-3))
-        return (differ <= allowed), (guess <= 0.95 * allowed)
+        alike = np.abs(n[rows][:, None] - n[others]) <= allowed
+        return alike & (differ <= allowed), (guess <= 0.95 * allowed) & (differ <= 0.44 * MAP_BITS)
 
     everyone = np.arange(len(ids))
     doubtful = []
@@ -228,6 +241,20 @@ def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame, frequent: np
     return saved(both.mapInArrow(run, "a bigint, b bigint, sure boolean, linked boolean").distinct(), "shingle-links")
 
 
+def _possible(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of large sets that their wide maps still allow, and all pairs of others."""
+    def run(batches):
+        for batch in batches:
+            keep = [x is None or y is None or _map_distance(x, y) * (100 + PERCENT) <= (100 - PERCENT) * n
+                    for x, y, n in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)))]
+            yield pa.RecordBatch.from_arrays(batch.columns[:3], names=["a", "b", "sure"]).filter(pa.array(keep, pa.bool_()))
+
+    x = members.select(F.col("set_id").alias("a"), F.col("wide").alias("x"), F.col("n").alias("n_a"))
+    y = members.select(F.col("set_id").alias("b"), F.col("wide").alias("y"), F.col("n").alias("n_b"))
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "sure", "x", "y", (F.col("n_a") + F.col("n_b")).alias("n"))
+    return both.mapInArrow(run, "a bigint, b bigint, sure boolean")
+
+
 def _texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``text`` to the rows of ``wanted`` by ``doc_id, text_key``.
 
@@ -264,7 +291,7 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
            .withColumn("group", F.bit_xor(F.xxhash64("set_id")).over(same)).where("low <> high"))
     groups = saved(met.select(F.xxhash64("low", "high", "members", "group").alias("group"), "members", "set_id").distinct(),
                    "shingle-groups")
-    one = F.struct("doc_id", "text_key", F.col("n_shingles").alias("n"), "bits")
+    one = F.struct("doc_id", "text_key", F.col("n_shingles").alias("n"), "bits", "wide")
     members = saved(first.join(groups.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min(one).alias("m")).select("set_id", "m.*"), "shingle-members")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -273,14 +300,14 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     # ones. Where a certain link fails, it may have hidden others, so those groups are compared
     # in full; so are groups of several blocks, for members outside the largest component.
     parts = members.select("set_id", F.col("set_id").alias("component"))
-    rows = groups.join(members.drop("doc_id", "text_key"), "set_id")
-    checked, links, parts = _link(_candidates(rows.join(parts, "set_id"), False), None, members, texts, frequent)
+    rows = groups.join(members.drop("doc_id", "text_key", "wide"), "set_id")
+    checked, parts = _link(_candidates(rows.join(parts, "set_id"), False), None, members, texts, frequent)
     failed = checked.where("sure AND NOT linked").select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     again = saved(groups.join(failed, "set_id", "left_semi").select("group")
                   .union(groups.where(F.col("members") > BLOCK).select("group")).distinct(), "shingle-again")
     if not again.isEmpty():
         rows = rows.join(again, "group", "left_semi").join(parts, "set_id")
-        parts = _link(_candidates(rows, True), links, members, texts, frequent)[2]
+        parts = _link(_candidates(rows, True), checked, members, texts, frequent)[1]
 
     known = sets.select("doc_id", "n_shingles", "set_id").join(parts, "set_id", "left")
     known = known.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
@@ -289,25 +316,28 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _link(pairs: DataFrame, links: DataFrame | None, members: DataFrame, texts: DataFrame,
-          frequent: np.ndarray) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Verify pairs and join components: the verified pairs, all links so far, the components.
+def _link(pairs: DataFrame, before: DataFrame | None, members: DataFrame, texts: DataFrame,
+          frequent: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Verify pairs and join components: all pairs verified so far, the components.
 
-    One pair of each set comes first, that with the smallest other set. Of the rest only pairs
-    between different components are left to verify, so few whole sets are moved."""
-    pairs = saved(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "sure").distinct(), "shingle-pairs")
+    Pairs verified ``before`` are not looked at again. One pair of each set comes first, that
+    with the smallest other set. Of the rest only pairs between different components are left
+    to verify, so few whole texts are moved."""
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "sure").distinct()
+    if before is not None:
+        pairs = pairs.join(before.select("a", "b"), ["a", "b"], "left_anti")
+    pairs = saved(_possible(saved(pairs, "shingle-pairs"), members), "shingle-pairs")
     best = pairs.groupBy("a").agg(F.min(F.struct((~F.col("sure")).alias("doubtful"), "b")).alias("m"))
     best = best.select("a", F.col("m.b").alias("b"), (~F.col("m.doubtful")).alias("sure"))
-    checked = _verify(best, texts, members, frequent)
-    new = checked.where("linked").select("a", "b")
-    links = new if links is None else links.union(new)
-    parts = _parts(members, links)
+    first = _verify(best, texts, members, frequent)
+    checked = first if before is None else before.union(first)
+    parts = _parts(members, checked.where("linked").select("a", "b"))
     x = parts.select(F.col("set_id").alias("a"), F.col("component").alias("of_a"))
     y = parts.select(F.col("set_id").alias("b"), F.col("component").alias("of_b"))
     rest = pairs.join(x, "a").join(y, "b").where("of_a <> of_b").select("a", "b", "sure")
-    rest = _verify(rest.join(checked.select("a", "b"), ["a", "b"], "left_anti"), texts, members, frequent)
-    links = links.union(rest.where("linked").select("a", "b"))
-    return checked.union(rest), links, _parts(members, links)
+    rest = _verify(rest.join(first.select("a", "b"), ["a", "b"], "left_anti"), texts, members, frequent)
+    checked = checked.union(rest)
+    return checked, _parts(members, checked.where("linked").select("a", "b"))
 
 
 def _parts(members: DataFrame, links: DataFrame) -> DataFrame:
