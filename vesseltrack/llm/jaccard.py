@@ -27,6 +27,8 @@ PERCENT = 80
 #: Shingles in more than this share of all documents come last in every order. It steers the
 #: work only: any order gives the same links.
 FREQUENT_SHARE = 0.001
+#: Text bytes over which a task counts shingles before it reports the frequent ones.
+STRETCH_BYTES = 8 << 20
 MAP_BITS = 1024
 #: Members of a group that one task compares with each other.
 BLOCK = 2048
@@ -135,12 +137,22 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     the mean number of shingles divided by that share."""
     least = max(2, int(docs.count() * FREQUENT_SHARE))
 
+    def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(sets), return_counts=True)
+        many = n > max(2, len(sets) * FREQUENT_SHARE)
+        return pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(n[many])], names=["token", "n"])
+
     def count(batches):
+        sets, held = [], 0
         for b in batches:
-            for lo, hi, data, offsets in chunks(b.column(0), 8 << 20):
-                found, n = np.unique(np.concatenate(shingle_values(data, offsets)), return_counts=True)
-                many = n > max(2, (hi - lo) * FREQUENT_SHARE)
-                yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(n[many])], names=["token", "n"])
+            for _, _, data, offsets in chunks(b.column(0)):
+                sets += shingle_values(data, offsets)
+                held += len(data)
+                if held >= STRETCH_BYTES:
+                    yield frequent(sets)
+                    sets, held = [], 0
+        if sets:
+            yield frequent(sets)
 
     counted = docs.select(text).mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     rows = counted.where(F.col("n") > least).select("token").toArrow()
