@@ -16,6 +16,7 @@ from vesseltrack.operators import patterns as P
 from vesseltrack.operators.movement import annotate, drop_noise
 from vesseltrack.operators.parse import parse_reports, rejected_lines
 from vesseltrack.operators.repeats import drop_consecutive_repeats
+from vesseltrack.plans import incremental
 from vesseltrack.plans.common import feed_reports
 from vesseltrack.schemas import FEED_SCHEMA, LANDING_SCHEMA
 from vesseltrack.sources.tables import read_feed
@@ -73,6 +74,37 @@ def test_declared_epoch_unit_keeps_fraction(spark):
     assert got == {0: (1693785600250,), 1: (1693785600000,)}
 
 
+def test_epochs_are_kept_while_their_milliseconds_fit_64_bits(spark):
+    # Made-up faulty clocks: far beyond any timestamp, at both ends of the range, and too large.
+    df = feed(spark, ["1693785600123456,1,54,4", "9223372036854775807,1,54,4",
+                      "-9223372036854775808,1,54,4", "9223372036854775808,1,54,4", "1693785600,1,54,4"])
+    got = by_seq(parse_reports(df).select("seq", "ts_ms", F.col("ts").isNull().alias("no_ts")), "ts_ms", "no_ts")
+    assert got == {0: (1693785600123456, False), 1: ((1 << 63) - 1, True), 2: (-(1 << 63), True),
+                   4: (1693785600000, False)}
+    assert [r["reason"] for r in rejected_lines(df).collect()] == ["epoch_out_of_range"]
+    assert by_seq(parse_reports(df, unit="seconds"), "ts_ms")[0] == (1693785600123456000,)
+    # Each of them is a session of its own.
+    points = annotate(feed_reports(spark, df)).select("seq", "is_gap_end", "is_noisy")
+    assert by_seq(points, "is_gap_end", "is_noisy") == dict.fromkeys([0, 1, 2, 4], (True, False))
+
+
+def test_incremental_run_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
+    a, b = "1693785600,1,54,4", "1693785660,1,54.0001,4"
+    rows = feed(spark, [a, a, b])
+    state = str(tmp_path)
+    incremental.run_increment(spark, rows.filter("seq = 0"), state)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_record_progress", stop)
+        with pytest.raises(RuntimeError):
+            incremental.run_increment(spark, rows.filter("seq > 0"), state)
+    for _ in range(2):
+        incremental.run_increment(spark, rows.filter("seq > 0"), state)
+        assert sorted(r["seq"] for r in incremental.read_points(spark, state).collect()) == [0, 2]
+
+
 def test_adjacent_repeats(spark):
     rows = [(0, 1, T0, "A"), (0, 2, T0, "A"), (0, 5, T0, "B"), (0, 6, T0, "A"),
             (0, 7, T0, None), (0, 8, T0, None), (1, 1, T0, "A"), (1, 3, T0, "A ")]

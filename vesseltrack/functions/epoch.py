@@ -45,5 +45,17 @@ def explicit_millis(dec: Column, unit: str) -> Column:
     return scaled.try_cast("bigint")
 
 
-def fits_timestamp(ts_ms: Column) -> Column:
-    return ts_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
+def to_timestamp(ts_ms: Column) -> Column:
+    """Timestamp of epoch milliseconds, NULL where a timestamp cannot hold them."""
+    return F.when(ts_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ts_ms))
+
+
+def elapsed_ms(earlier: Column, later: Column) -> Column:
+    """Milliseconds between two epochs, NULL where the difference does not fit 64 bits."""
+    return F.try_subtract(later, earlier)
+
+
+def is_longer(earlier: Column, later: Column, limit_ms: int) -> Column:
+    """Whether more than ``limit_ms`` lie between two ordered epochs; true without an earlier or
+    later one, and for steps too long for 64 bits."""
+    return F.coalesce(elapsed_ms(earlier, later) > limit_ms, F.lit(True))

@@ -21,14 +21,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from vesseltrack.functions.epoch import to_timestamp
+
 
 def event_time_text(ts_ms: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` (UTC) plus ``.`` and the milliseconds without trailing zeros."""
+    """``yyyy-MM-dd HH:mm:ss`` (UTC) plus ``.`` and the milliseconds without trailing zeros;
+    the bare number where a timestamp cannot hold it."""
     ms = F.pmod(ts_ms, F.lit(1000))
-    secs = F.timestamp_millis(ts_ms - ms)
+    secs = to_timestamp(F.try_subtract(ts_ms, ms))
     frac = F.regexp_replace(F.lpad(ms.cast("string"), 3, "0"), "0+$", "")
     frac = F.when(frac == "", F.lit("0")).otherwise(frac)
-    return F.concat(F.date_format(secs, "yyyy-MM-dd HH:mm:ss"), F.lit("."), frac)
+    text = F.concat(F.date_format(secs, "yyyy-MM-dd HH:mm:ss"), F.lit("."), frac)
+    return F.coalesce(text, ts_ms.cast("string"))
 
 
 def _bool(c: Column) -> Column:

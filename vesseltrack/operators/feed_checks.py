@@ -131,7 +131,7 @@ def arrival_lag_by_hour(reports: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: report count, exact median and 99th percentile lag, maximum lag
     and how many lag more than a minute."""
     x = reports.select(utc_hour(F.col("arrival_ts")).alias("hour"),
-                       (whole_millis(F.col("arrival_ts")) - F.col("ts_ms")).alias("lag_ms"))
+                       E.elapsed_ms(F.col("ts_ms"), whole_millis(F.col("arrival_ts"))).alias("lag_ms"))
     q = discrete_quantiles(x, ["hour"], "lag_ms", {"p50_lag_ms": (1, 2), "p99_lag_ms": (99, 100)})
     basic = x.groupBy("hour").agg(F.count(F.lit(1)).alias("n_reports"),
                                   F.max("lag_ms").alias("max_lag_ms"),

@@ -7,7 +7,7 @@ files are processed in parallel and no file is read twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesseltrack.functions.text import comma_fields, field, split_lines, trim_control
@@ -26,15 +26,15 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     """Files whose body equals the body of an earlier file in ``(modified_ts, path)`` order,
     with the earliest such file as ``original_path``.
 
-    Files are grouped on a SHA-256 of the body together with the body itself, so equality is
-    exact while the shuffle key stays a short hash; one window per group picks the original.
+    Bodies are compared by length and SHA-256, so no body is shuffled. Each content's earliest
+    file is an aggregate, which holds up when very many files (empty ones, say) are equal.
     """
-    digest = F.sha2(F.col("body"), 256)
-    w = Window.partitionBy(digest, F.col("size_bytes"), F.col("body")).orderBy("modified_ts", "path")
-    x = files.select("path", "modified_ts", "size_bytes", "body",
-                     F.row_number().over(w).alias("_rn"),
-                     F.first("path").over(w).alias("original_path"))
-    return x.filter(F.col("_rn") > 1).select("path", "modified_ts", "original_path")
+    x = files.select("path", "modified_ts", "size_bytes", F.sha2("body", 256).alias("_sha"))
+    place = F.struct("modified_ts", "path")
+    first = (x.groupBy("size_bytes", "_sha").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") > 1))
+    return (x.join(first, ["size_bytes", "_sha"]).filter(place > F.col("_first"))
+            .select("path", "modified_ts", F.col("_first.path").alias("original_path")))
 
 
 def topic_messages(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vesseltrack.config import ANNOTATION_GAP_MS, Thresholds
+from vesseltrack.functions.epoch import elapsed_ms, is_longer
 from vesseltrack.functions.geo import haversine_m, initial_bearing_deg, leg_speed_kmh
 from vesseltrack.operators.sessions import session_frame
 from vesseltrack.schemas import ANNOTATED_COLUMNS, CLEAN_COLUMNS
@@ -28,7 +29,7 @@ def _gt(c: Column, limit: float) -> Column:
 def _leg(a: Column, b: Column, radius: float) -> tuple[Column, Column, Column]:
     """Distance, speed and bearing of the leg from struct ``a`` to struct ``b``."""
     d = haversine_m(a["lat"], a["lon"], b["lat"], b["lon"], radius)
-    v = leg_speed_kmh(d, b["ts_ms"] - a["ts_ms"])
+    v = leg_speed_kmh(d, elapsed_ms(a["ts_ms"], b["ts_ms"]))
     brg = initial_bearing_deg(a["lat"], a["lon"], b["lat"], b["lon"])
     return d, v, brg
 
@@ -43,7 +44,7 @@ def annotate(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
     first = F.col("is_gap_end")
     d, v, b = _leg(p1, me, th.earth_radius_m)
     # The predecessor's own leg, unless it opened its session (then it counts as 0, 0).
-    prev_first = p2.isNull() | (p1["ts_ms"] - p2["ts_ms"] > gap_ms)
+    prev_first = is_longer(p2["ts_ms"], p1["ts_ms"], gap_ms)
     _, v0_raw, b0_raw = _leg(p2, p1, th.earth_radius_m)
     v0 = F.when(prev_first, F.lit(0.0)).otherwise(v0_raw)
     b0 = F.when(prev_first, F.lit(0.0)).otherwise(b0_raw)

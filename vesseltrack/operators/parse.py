@@ -6,7 +6,8 @@ The epoch is a decimal number (plain or with an exponent); by default it is trun
 zero to an integer ``n`` and read as seconds when ``n`` prints as exactly 10 characters, else as
 milliseconds. With an explicit unit the value is scaled exactly and keeps its fraction.
 The id is kept as text (leading zeros stay); latitude and longitude are finite decimals, never
-range-checked. Anything else goes to the quarantine with a short reason.
+range-checked. Every epoch whose milliseconds fit 64 bits is accepted; ``ts`` is NULL where a
+timestamp cannot hold it. Anything else goes to the quarantine with a short reason.
 """
 
 from __future__ import annotations
@@ -56,15 +57,14 @@ def parse_lines(df: DataFrame, line_col: str = "line", unit: str | None = None)
         "_lat": F.col("_f3").try_cast("double"),
         "_lon": F.col("_f4").try_cast("double"),
     })
-    ok = (F.col("_shape") & F.coalesce(E.fits_timestamp(F.col("_ts")), F.lit(False))
+    ok = (F.col("_shape") & F.col("_ts").isNotNull()
           & _finite(F.col("_lat")) & _finite(F.col("_lon")))
     x = x.withColumn("_ok", ok)
     reason = (F.when(F.col("_ok"), F.lit(None).cast("string"))
               .when(line.isNull(), F.lit("null_line"))
               .when(~has_four_fields(line), F.lit("too_few_fields"))
               .when(~is_decimal_text(F.col("_f1")), F.lit("bad_epoch"))
-              .when(F.col("_ts").isNull() | ~E.fits_timestamp(F.col("_ts")),
-                    F.lit("epoch_out_of_range"))
+              .when(F.col("_ts").isNull(), F.lit("epoch_out_of_range"))
               .when(~is_decimal_text(F.col("_f3")) | ~_finite(F.col("_lat")), F.lit("bad_lat"))
               .otherwise(F.lit("bad_lon")))
     keep = F.col("_ok")
@@ -75,7 +75,7 @@ def parse_lines(df: DataFrame, line_col: str = "line", unit: str | None = None)
         "lat": F.when(keep, F.col("_lat")),
         "lon": F.when(keep, F.col("_lon")),
     })
-    return (x.withColumn("ts", F.timestamp_millis(F.col("ts_ms")))
+    return (x.withColumn("ts", E.to_timestamp(F.col("ts_ms")))
             .drop("_f1", "_f2", "_f3", "_f4", "_shape", "_ts", "_lat", "_lon"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesseltrack.config import ANNOTATION_GAP_MS, Layout
+from vesseltrack.functions.epoch import is_longer, to_timestamp
 from vesseltrack.operators.neighbours import fill_forward, with_neighbours
 
 VESSEL = "mmsi"
@@ -62,7 +63,7 @@ def plan_vessel_buckets(spark, reports: DataFrame, layout: Layout = Layout(),
     for r in stats:
         pieces = max(1, -(-PIECES_PER_HOT_SHARE * r["_n"] // layout.hot_key_rows))
         lo, hi = int(r["_q"][0]), int(r["_q"][1])
-        width = max(1, -(-(hi - lo + 1) // pieces))
+        width = min(max(1, -(-(hi - lo + 1) // pieces)), (1 << 63) - 1)
         rows.append((r[VESSEL], lo, width, pieces))
     if not rows:
         return BucketPlan("none")
@@ -82,7 +83,7 @@ def with_vessel_buckets(reports: DataFrame, plan: BucketPlan = BucketPlan("none"
         return reports.withColumn(
             out, F.floor(F.col(time_col) / F.lit(layout.fallback_bucket_ms)).cast("bigint"))
     x = reports.join(F.broadcast(plan.table), on=VESSEL, how="left")
-    slice_ = F.floor((F.col(time_col) - F.col("_lo")) / F.col("_width"))
+    slice_ = F.floor((F.col(time_col).cast("double") - F.col("_lo")) / F.col("_width"))
     bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.least(F.greatest(slice_, F.lit(-1)), F.col("_pieces")))
     return x.withColumn(out, bucket.cast("bigint")).drop("_lo", "_width", "_pieces")
@@ -103,13 +104,13 @@ def session_frame(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
                         back=extra_back, ahead=1, prefix="_s")
     ts = F.col("ts_ms")
     prev_ts, next_ts = F.col("_s_prev1")["ts_ms"], F.col("_s_next1")["ts_ms"]
-    is_first = prev_ts.isNull() | (ts - prev_ts > gap_ms)
-    is_last = next_ts.isNull() | (next_ts - ts > gap_ms)
+    is_first = is_longer(prev_ts, ts, gap_ms)
+    is_last = is_longer(ts, next_ts, gap_ms)
     x = (x.withColumn("is_gap_end", is_first)
          .withColumn("is_gap_start", is_last & ~is_first))
     x = fill_forward(x, [VESSEL], bucket, ORDER, F.when(F.col("is_gap_end"), ts),
                      "session_start_ms")
-    return x.withColumn("session_start", F.timestamp_millis("session_start_ms"))
+    return x.withColumn("session_start", to_timestamp(F.col("session_start_ms")))
 
 
 def session_points(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS) -> DataFrame:

@@ -14,6 +14,12 @@ from vesseltrack.operators.sessions import plan_vessel_buckets, with_vessel_buck
 from vesseltrack.sources.tables import read_feed
 
 
+def kept_reports(feed: DataFrame, layout: Layout = Layout(),
+                 keep: tuple[str, ...] = ("part", "seq")) -> DataFrame:
+    """Reports of a raw feed after adjacent repeats are dropped, for jobs that only aggregate."""
+    return parse_reports(drop_consecutive_repeats(feed, layout=layout), keep=keep)
+
+
 def feed_reports(spark: SparkSession, feed: DataFrame, layout: Layout = Layout(),
                  keep: tuple[str, ...] = ("part", "seq")) -> DataFrame:
     """Reports of a raw feed after adjacent repeats are dropped, with vessel buckets.
@@ -24,8 +30,7 @@ def feed_reports(spark: SparkSession, feed: DataFrame, layout: Layout = Layout()
     """
     ids = feed.select(trim_control(field(comma_fields(F.col("line")), 2)).alias("mmsi"))
     plan = plan_vessel_buckets(spark, parse_reports(feed, keep=keep), layout, ids=ids)
-    kept = drop_consecutive_repeats(feed, layout=layout)
-    return with_vessel_buckets(parse_reports(kept, keep=keep), plan, layout)
+    return with_vessel_buckets(kept_reports(feed, layout, keep), plan, layout)
 
 
 def annotated_feed(spark: SparkSession, base_dir: str, gap_ms: int = ANNOTATION_GAP_MS,

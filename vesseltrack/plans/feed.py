@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesseltrack.config import Layout
+from vesseltrack.functions.epoch import elapsed_ms
 from vesseltrack.functions.timeutil import whole_millis
 from vesseltrack.operators import feed_checks as C
 from vesseltrack.operators.neighbours import running_max_before
@@ -16,7 +17,7 @@ from vesseltrack.operators.parse import parse_lines, parse_reports as parse_op,
 from vesseltrack.operators.repeats import drop_consecutive_repeats as drop_op, mark_repeats
 from vesseltrack.operators.sessions import (bucket_of, plan_vessel_buckets,
                                            with_vessel_buckets)
-from vesseltrack.plans.common import feed_reports
+from vesseltrack.plans.common import kept_reports
 from vesseltrack.sources.tables import read_feed
 
 WITH_ARRIVAL = ("part", "seq", "arrival_ts")
@@ -74,21 +75,21 @@ def epoch_unit_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_active_vessels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.hourly_active_vessels(feed_reports(spark, read_feed(spark, base_dir)))
+    return C.hourly_active_vessels(kept_reports(read_feed(spark, base_dir)))
 
 
 def hourly_active_vessels_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog++ distinct vessels per hour (1 % relative standard deviation)."""
-    return C.hourly_active_vessels(feed_reports(spark, read_feed(spark, base_dir)),
+    return C.hourly_active_vessels(kept_reports(read_feed(spark, base_dir)),
                                    approx_rsd=0.01)
 
 
 def top_reporting_vessels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.top_reporting_vessels(feed_reports(spark, read_feed(spark, base_dir)))
+    return C.top_reporting_vessels(kept_reports(read_feed(spark, base_dir)))
 
 
 def last_known_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    reports = feed_reports(spark, read_feed(spark, base_dir), keep=WITH_ARRIVAL)
+    reports = kept_reports(read_feed(spark, base_dir), keep=WITH_ARRIVAL)
     return C.last_known_positions(reports)
 
 
@@ -107,4 +108,4 @@ def out_of_order_reports(spark: SparkSession, base_dir: str,
                            ["arrival_ts", "part", "seq"], "ts_ms", "_max_before")
     return (x.filter(F.col("_max_before") > F.col("ts_ms"))
             .select("part", "seq", "mmsi", "ts_ms", "arrival_ts",
-                    (F.col("_max_before") - F.col("ts_ms")).alias("lateness_ms")))
+                    elapsed_ms(F.col("ts_ms"), F.col("_max_before")).alias("lateness_ms")))

@@ -37,11 +37,10 @@ parsed AS (
     CASE WHEN line IS NULL THEN 'null_line'
          WHEN NOT regexp_matches(line, '(?s)^[^,]*,[^,]*,[^,]*,.*[^,]') THEN 'too_few_fields'
          WHEN NOT ok1 THEN 'bad_epoch'
-         WHEN n IS NULL OR abs(n) > 9223372036854775 THEN 'epoch_out_of_range'
+         WHEN n IS NULL THEN 'epoch_out_of_range'
          WHEN lat_d IS NULL OR NOT isfinite(lat_d) THEN 'bad_lat'
          WHEN lon_d IS NULL OR NOT isfinite(lon_d) THEN 'bad_lon' END AS reason,
     line IS NOT NULL AND regexp_matches(line, '(?s)^[^,]*,[^,]*,[^,]*,.*[^,]') AND n IS NOT NULL
-      AND abs(n) <= 9223372036854775
       AND lat_d IS NOT NULL AND isfinite(lat_d) AND lon_d IS NOT NULL AND isfinite(lon_d) AS ok
   FROM numbers)"""
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesseltrack.config import ALERT_GAP_MS, ANNOTATION_GAP_MS, Layout, Thresholds
+from vesseltrack.functions.epoch import elapsed_ms, to_timestamp
 from vesseltrack.operators import patterns as P
 from vesseltrack.operators import summaries as S
 from vesseltrack.operators.sessions import session_frame
@@ -118,9 +119,10 @@ def communication_gaps(spark: SparkSession, base_dir: str, gap_ms: int = ANNOTAT
     prev = F.col("_s_prev1")["ts_ms"]
     return (x.filter(F.col("is_gap_end") & prev.isNotNull())
             .select("mmsi",
-                    F.timestamp_millis(prev).alias("silence_start"),
+                    to_timestamp(prev).alias("silence_start"),
                     F.col("ts").alias("silence_end"),
-                    ((F.col("ts_ms") - prev) / F.lit(1000.0)).alias("silence_s")))
+                    (F.coalesce(elapsed_ms(prev, F.col("ts_ms")).cast("double"), F.col("ts_ms").cast("double") - prev)
+                     / F.lit(1000.0)).alias("silence_s")))
 
 
 def speed_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
