@@ -32,6 +32,16 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         lo = hi
 
 
+def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows: those with the smallest ``key``, a 64-bit hash.
+
+    A bound on the hash, set by the number of rows, precedes the sort, so that all tasks
+    together report little more than ``most`` rows, however many tasks there are."""
+    share = min(1.0, 1.25 * most / max(1, rows.count()))
+    bound = min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)
+    return rows.where(F.col(key) <= bound).orderBy(key, *[c for c in rows.columns if c != key]).limit(most)
+
+
 def add_columns(docs: DataFrame, text: str, fields: str,
                 make: Callable[[pa.Array], list], keep: list[str]) -> DataFrame:
     """Append columns computed from the ``text`` column to the ``keep`` columns.

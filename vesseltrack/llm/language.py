@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesseltrack.llm.batches import add_columns, chunks
+from vesseltrack.llm.batches import add_columns, chunks, hash_sample
 
 UNKNOWN = "und"
 WINDOW_BYTES = 256
@@ -130,8 +130,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = (labelled.select(F.xxhash64(F.col(key).cast("string")).alias("h"), F.col(text).alias("t"), F.col(lang).alias("l"))
             .where(F.col("l").isNotNull() & F.col("t").rlike(r"\p{L}"))
             .select("h", "l", F.array(*[F.substring("t", (part * k).cast("int") + 1, F.lit(WINDOW_BYTES))
-                                        for k in range(SAMPLE_WINDOWS)]).alias("w"))
-            .orderBy("h", "l", "w").limit(documents).collect())
+                                        for k in range(SAMPLE_WINDOWS)]).alias("w")))
+    rows = hash_sample(rows, "h", documents).collect()
     languages = sorted({r["l"] for r in rows})
     texts = [(w.encode()[:WINDOW_BYTES], languages.index(r["l"])) for r in rows for w in r["w"] if _LETTER.search(w)]
     if not texts:

@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesseltrack.llm.batches import chunks
+from vesseltrack.llm.batches import chunks, hash_sample
 from vesseltrack.llm.bpe import SPLIT_PATTERN, read_ranks
 from vesseltrack.llm.jaccard import word_values
 from vesseltrack.llm.tables import saved
@@ -207,7 +207,8 @@ def learn_model(training: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ranks = ranks or read_ranks()
     start = F.greatest(F.lit(1), F.floor((F.length("t") - SAMPLE_CHARS) / 2)).cast("int")
     rows = (training.select(F.xxhash64(F.col(doc_id).cast("string")).alias("h"), F.col(text).alias("t")).where("length(t) > 0")
-            .select("h", F.substring("t", start, F.lit(SAMPLE_CHARS)).alias("t")).orderBy("h", "t").limit(SAMPLE_DOCUMENTS).collect())
+            .select("h", F.substring("t", start, F.lit(SAMPLE_CHARS)).alias("t")))
+    rows = hash_sample(rows, "h", SAMPLE_DOCUMENTS).collect()
     subwords = Subwords(ranks)
     return train([subwords(r["t"]) for r in rows], max(ranks.values()) + 1)
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesseltrack.llm.batches import add_columns, chunks
+from vesseltrack.llm.batches import add_columns, chunks, hash_sample
 
 PASSAGE_BYTES = 384
 HIDDEN = 24
@@ -107,8 +107,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
 
     Rows with a null key or label are no examples; neither are labels without a document.
     Returns None if fewer than two classes remain, and then every score is the neutral 0.5."""
-    chosen = (labels.select(F.col(key).alias("k"), F.col(label).cast("double").alias("y")).dropna()
-              .orderBy(F.xxhash64(F.col("k").cast("string")), "k", "y").limit(documents))
+    known = labels.select(F.xxhash64(F.col(key).cast("string")).alias("h"), F.col(key).alias("k"),
+                          F.col(label).cast("double").alias("y")).dropna()
+    chosen = hash_sample(known, "h", documents).drop("h")
     known = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(chosen), "k")
 
     def pack(texts):
