@@ -80,6 +80,28 @@ def test_near_copies_match_a_full_comparison(spark):
     assert got == {i: (len(s), p) for i, (s, p) in enumerate(zip(sets, part))}
 
 
+def test_long_near_copies_that_are_only_like_their_original(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(5504)]
+    text = np.frombuffer(" ".join(base).encode(), np.uint8)
+    words, _ = jaccard.word_values(text, np.array([0, len(text)]))
+    values = sum(words[k:k + 5500] * np.uint64(pow(jaccard._BASE, k + 1, 1 << 64)) for k in range(5))
+    values = jaccard._mixed(values)
+    # Edits spare the shingles that come first, so that all versions meet in the same group.
+    first = values <= np.sort(values)[1200]
+    spots = [i for i in range(4, 5500) if not first[i - 4:i + 1].any()]
+    texts = [" ".join(base)]
+    for v in range(300):
+        own, taken = list(base), set()
+        for i in rng.sample(spots, len(spots)):
+            if len(taken) < 86 and not taken & set(range(i - 4, i + 5)):
+                taken.add(i)
+                own[i] = f"v{v}x{i}"
+        texts.append(" ".join(own))
+    # 5,070 of 5,930 shingles are shared with the original, less than 0.8 with other versions.
+    assert {r.component_id for r in jaccard.near_copies(docs_of(spark, texts)).collect()} == {0}
+
+
 def test_near_vectors_match_a_full_comparison(spark):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=(30, 16))

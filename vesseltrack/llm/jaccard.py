@@ -254,17 +254,17 @@ def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame, frequent: np
 
 
 def _possible(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs of large sets that their wide maps still allow, and all pairs of others."""
+    """Add ``possible`` to pairs: false where the wide maps of two large sets rule a link out."""
     def run(batches):
         for batch in batches:
             keep = [x is None or y is None or _map_distance(x, y) * (100 + PERCENT) <= (100 - PERCENT) * n
                     for x, y, n in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)))]
-            yield pa.RecordBatch.from_arrays(batch.columns[:3], names=["a", "b", "sure"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(keep, pa.bool_())], names=["a", "b", "sure", "possible"])
 
     x = members.select(F.col("set_id").alias("a"), F.col("wide").alias("x"), F.col("n").alias("n_a"))
     y = members.select(F.col("set_id").alias("b"), F.col("wide").alias("y"), F.col("n").alias("n_b"))
     both = pairs.join(x, "a").join(y, "b").select("a", "b", "sure", "x", "y", (F.col("n_a") + F.col("n_b")).alias("n"))
-    return both.mapInArrow(run, "a bigint, b bigint, sure boolean")
+    return both.mapInArrow(run, "a bigint, b bigint, sure boolean, possible boolean")
 
 
 def _texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -332,13 +332,16 @@ def _link(pairs: DataFrame, before: DataFrame | None, members: DataFrame, texts:
           frequent: np.ndarray) -> tuple[DataFrame, DataFrame]:
     """Verify pairs and join components: all pairs verified so far, the components.
 
-    Pairs verified ``before`` are not looked at again. One pair of each set comes first, that
+    Pairs verified ``before`` are not looked at again. Sure pairs that the wide maps rule out
+    count as verified without a link, since they may have hidden others. One pair of each set comes first, that
     with the smallest other set. Of the rest only pairs between different components are left
     to verify, so few whole texts are moved."""
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "sure").distinct()
     if before is not None:
         pairs = pairs.join(before.select("a", "b"), ["a", "b"], "left_anti")
     pairs = saved(_possible(saved(pairs, "shingle-pairs"), members), "shingle-pairs")
+    wrong = pairs.where("sure AND NOT possible").select("a", "b", "sure", F.lit(False).alias("linked"))
+    pairs = pairs.where("possible").drop("possible")
     best = pairs.groupBy("a").agg(F.min(F.struct((~F.col("sure")).alias("doubtful"), "b")).alias("m"))
     best = best.select("a", F.col("m.b").alias("b"), (~F.col("m.doubtful")).alias("sure"))
     first = _verify(best, texts, members, frequent)
@@ -348,7 +351,7 @@ def _link(pairs: DataFrame, before: DataFrame | None, members: DataFrame, texts:
     y = parts.select(F.col("set_id").alias("b"), F.col("component").alias("of_b"))
     rest = pairs.join(x, "a").join(y, "b").where("of_a <> of_b").select("a", "b", "sure")
     rest = _verify(rest.join(first.select("a", "b"), ["a", "b"], "left_anti"), texts, members, frequent)
-    checked = checked.union(rest)
+    checked = checked.union(rest).union(wrong)
     return checked, _parts(members, checked.where("linked").select("a", "b"))
 
 
