@@ -55,7 +55,9 @@ def test_personal_data_needs_its_check_or_context():
     assert pii.find_spans("") == [] and pii.find_spans("a" * 100_000) == []
 
 
-def test_near_copies_match_a_full_comparison(spark):
+@pytest.mark.parametrize("block", [jaccard.BLOCK, 8])
+def test_near_copies_match_a_full_comparison(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
     rng = random.Random(4)
     words = [f"w{i}" for i in range(400)]
     base = rng.choices(words, k=120)
@@ -80,6 +82,22 @@ def test_near_copies_match_a_full_comparison(spark):
     assert got == {i: (len(s), p) for i, (s, p) in enumerate(zip(sets, part))}
 
 
+def test_large_groups_are_compared_once_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 32)
+    rng = random.Random(8)
+    sets = [(7, 400, i, i % 3 > 0, rng.randrange(50, 90), b"", max(i, 40)) for i in range(400)]
+    rows = spark.createDataFrame(sets, "group long, members long, set_id long, early boolean, n int, bits binary, component long")
+    units = {}
+    for r in jaccard._block_pairs(rows).collect():
+        units.setdefault((r.x, r.y), ([], []))[r.second].append(r.set_id)
+    assert max(len(x) + len(y) for x, y in units.values()) <= 4 * jaccard.BLOCK
+    met = [(min(a, b), max(a, b)) for x, y in units.values() for i, a in enumerate(x) for b in y or x[i + 1:]]
+    assert len(met) == len(set(met))
+    near = {(a[2], b[2]) for a in sets for b in sets if a[2] < b[2] and a[6] != b[6] and (a[3] or b[3])
+            and 100 * min(a[4], b[4]) >= 80 * max(a[4], b[4])}
+    assert near <= set(met)
+
+
 def test_long_near_copies_that_are_only_like_their_original(spark):
     rng = random.Random(6)
     base = [f"w{i}" for i in range(5504)]

@@ -30,7 +30,7 @@ FREQUENT_SHARE = 0.001
 #: Text bytes over which a task counts shingles before it reports the frequent ones.
 STRETCH_BYTES = 8 << 20
 MAP_BITS = 1024
-#: Members of a group that one task compares with each other.
+#: Members of a group that one task compares with each other, or with as many others.
 BLOCK = 2048
 #: Odd factors; multiplying by one permutes the 64-bit shingle values into another order.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -182,33 +182,40 @@ def document_sets(docs: DataFrame, text: str, doc_id: str, frequent: np.ndarray)
     return add_columns(rows, "text", "n_shingles bigint, set_id bigint, prefix array<bigint>, bits binary, wide binary", make, ["doc_id", "text_key"])
 
 
-def _compare(group: pa.Table, full: bool) -> pa.Table:
+def _signs(maps: pa.ChunkedArray) -> np.ndarray:
+    """Bit maps as rows of 1 and -1."""
+    bits = np.unpackbits(np.frombuffer(b"".join(maps.to_pylist()), np.uint8)).reshape(len(maps), MAP_BITS)
+    return bits.astype(np.float32) * 2 - 1
+
+
+def _differences(signs: np.ndarray, n: np.ndarray, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bits in which the maps of two sets differ, tokens in which similar sets of their sizes
+    may, and whether sizes and maps allow a link."""
+    differ = (MAP_BITS - signs[rows] @ signs[others].T) / 2
+    allowed = (n[rows][:, None] + n[others]) * ((100 - PERCENT) / (100 + PERCENT)) + 1e-9
+    return differ, allowed, (np.abs(n[rows][:, None] - n[others]) <= allowed) & (differ <= allowed)
+
+
+def _compare(group: pa.Table) -> pa.Table:
     """Pairs of one group's sets to look at, between different components: with ``sure`` false
     all that the bit maps allow, and of those that look similar beyond doubt (``sure``) only as
-    many as join components. In a ``full`` comparison nothing counts as sure."""
+    many as join components."""
     rows = {name: group.column(name).to_numpy(zero_copy_only=False) for name in ("set_id", "n", "component")}
     _, one = np.unique(rows["set_id"], return_index=True)
     ids, n, part = (rows[k][one] for k in ("set_id", "n", "component"))
-    bits = np.unpackbits(np.frombuffer(b"".join(group.column("bits").take(pa.array(one)).to_pylist()), np.uint8)).reshape(len(one), MAP_BITS)
-    signs = bits.astype(np.float32) * 2 - 1
+    signs = _signs(group.column("bits").take(pa.array(one)))
     a, b, sure = [], [], []
     _, part = np.unique(part, return_inverse=True)
     joined = part.copy()
-
-    def compared(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        differ = (MAP_BITS - signs[rows] @ signs[others].T) / 2
-        allowed = (n[rows][:, None] + n[others]) * ((100 - PERCENT) / (100 + PERCENT)) + 1e-9
-        guess = -MAP_BITS / 2 * np.log(np.maximum(1 - 2 * differ / MAP_BITS, 1e-3))
-        alike = np.abs(n[rows][:, None] - n[others]) <= allowed
-        return alike & (differ <= allowed), (guess <= 0.95 * allowed) & (differ <= 0.44 * MAP_BITS)
-
     everyone = np.arange(len(ids))
     doubtful = []
     for lo in range(0, len(ids), 512):
         rows = everyone[lo:lo + 512]
-        possible, likely = compared(rows, everyone)
+        differ, allowed, possible = _differences(signs, n, rows, everyone)
+        guess = -MAP_BITS / 2 * np.log(np.maximum(1 - 2 * differ / MAP_BITS, 1e-3))
+        likely = (guess <= 0.95 * allowed) & (differ <= 0.44 * MAP_BITS)
         possible &= part[rows][:, None] != part
-        for i, r in enumerate([] if full else rows):
+        for i, r in enumerate(rows):
             near = np.flatnonzero(likely[i] & possible[i] & (joined != joined[r]))
             if len(near):
                 groups, at = np.unique(joined[near], return_index=True)
@@ -226,6 +233,26 @@ def _compare(group: pa.Table, full: bool) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "sure": pa.array(sure, pa.bool_())})
 
 
+def _compare_blocks(unit: pa.Table) -> pa.Table:
+    """All pairs that the bit maps allow between different components: of a block's sets with
+    those of the ``second`` block, or with each other where there is none."""
+    ids, n, part, second = (unit.column(k).to_numpy(zero_copy_only=False) for k in ("set_id", "n", "component", "second"))
+    signs, a, b = _signs(unit.column("bits")), [], []
+    left, right = np.flatnonzero(~second), np.flatnonzero(second)
+    alone = not len(right)
+    right = left if alone else right
+    for lo in range(0, len(left), 512):
+        rows = left[lo:lo + 512]
+        possible = _differences(signs, n, rows, right)[2] & (part[rows][:, None] != part[right])
+        if alone:
+            possible &= rows[:, None] < right
+        i, j = np.nonzero(possible)
+        a.append(ids[rows[i]])
+        b.append(ids[right[j]])
+    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+    return pa.table({"a": a, "b": b, "sure": np.zeros(len(a), bool)})
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Add ``linked`` to pairs ``a, b, sure``: they meet under every order, and enough of their
     tokens are shared.
@@ -296,12 +323,16 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     first = sets.where("prefix IS NOT NULL")
 
     # Groups of sets that share a first token; tokens with the same members make one group.
-    tokens = first.select(F.explode("prefix").alias("token"), "set_id")
+    # Of two similar sets the smaller has the token among its ``early`` ones, which are fewer, as
+    # the other set can't be smaller still. So tokens that are early in no set link nothing.
+    early = F.expr(f"at <= n_shingles - (({2 * PERCENT} * n_shingles + {99 + PERCENT}) div {100 + PERCENT})").alias("early")
+    tokens = first.select(F.posexplode("prefix").alias("at", "token"), "set_id", "n_shingles").select("token", "set_id", early)
     same = W.partitionBy("token")
     met = (tokens.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
            .withColumn("members", F.count("*").over(same))
-           .withColumn("group", F.bit_xor(F.xxhash64("set_id")).over(same)).where("low <> high"))
-    groups = saved(met.select(F.xxhash64("low", "high", "members", "group").alias("group"), "members", "set_id").distinct(),
+           .withColumn("any_early", F.max("early").over(same))
+           .withColumn("group", F.bit_xor(F.xxhash64("set_id", "early")).over(same)).where("low <> high AND any_early"))
+    groups = saved(met.select(F.xxhash64("low", "high", "members", "group").alias("group"), "members", "set_id", "early").distinct(),
                    "shingle-groups")
     one = F.struct("doc_id", "text_key", F.col("n_shingles").alias("n"), "bits", "wide")
     members = saved(first.join(groups.select("set_id").distinct(), "set_id", "left_semi")
@@ -313,13 +344,13 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     # in full; so are groups of several blocks, for members outside the largest component.
     parts = members.select("set_id", F.col("set_id").alias("component"))
     rows = groups.join(members.drop("doc_id", "text_key", "wide"), "set_id")
-    checked, parts = _link(_candidates(rows.join(parts, "set_id"), False), None, members, texts, frequent)
+    checked, parts = _link(_candidates(rows.join(parts, "set_id")), None, members, texts, frequent)
     failed = checked.where("sure AND NOT linked").select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     again = saved(groups.join(failed, "set_id", "left_semi").select("group")
                   .union(groups.where(F.col("members") > BLOCK).select("group")).distinct(), "shingle-again")
     if not again.isEmpty():
         rows = rows.join(again, "group", "left_semi").join(parts, "set_id")
-        parts = _link(_candidates(rows, True), checked, members, texts, frequent)[1]
+        parts = _link(_all_candidates(rows), checked, members, texts, frequent)[1]
 
     known = sets.select("doc_id", "n_shingles", "set_id").join(parts, "set_id", "left")
     known = known.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
@@ -361,25 +392,49 @@ def _parts(members: DataFrame, links: DataFrame) -> DataFrame:
                  .select("set_id", F.coalesce("component", "set_id").alias("component")), "shingle-parts")
 
 
-def _candidates(rows: DataFrame, full: bool) -> DataFrame:
-    """Pairs to verify from rows ``group, members, set_id, n, bits, component``.
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Pairs to verify first from rows ``group, members, set_id, n, bits, component``.
 
-    A group larger than a block is cut into blocks. Some of its members meet all blocks: at
-    first a few chosen by hash, which joins the blocks' components, in the ``full`` turn all
-    outside the group's largest component. Groups that belong together are left out then."""
+    A group larger than a block is cut into blocks. A few of its members, chosen by hash, meet
+    all blocks, which joins the blocks' components."""
     blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
-    if full:
-        sizes = rows.groupBy("group", "component").agg(F.count("*").alias("c"))
-        most = sizes.groupBy("group").agg(F.max(F.struct("c", "component")).alias("most"), F.count("*").alias("parts"))
-        rows = rows.join(most.where("parts > 1").select("group", F.col("most.component").alias("most")), "group")
-        meets_all = F.col("component") != F.col("most")
-    else:
-        meets_all = F.pmod(F.xxhash64("set_id"), F.col("members")) < 64
+    meets_all = F.pmod(F.xxhash64("set_id"), F.col("members")) < 64
     own = F.pmod(F.xxhash64("set_id", F.lit(1)), blocks).cast("int")
     where = F.when((blocks > 1) & meets_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
     rows = rows.select("group", F.explode(where).alias("block"), "set_id", "n", "bits", "component")
-    return rows.groupBy("group", "block").applyInArrow(
-        lambda group: _compare(group, full), "a bigint, b bigint, sure boolean").distinct()
+    return rows.groupBy("group", "block").applyInArrow(_compare, "a bigint, b bigint, sure boolean").distinct()
+
+
+def _all_candidates(rows: DataFrame) -> DataFrame:
+    """All pairs between different components that the bit maps allow, from rows with ``early`` too."""
+    return _block_pairs(rows).groupBy("group", "x", "y").applyInArrow(_compare_blocks, "a bigint, b bigint, sure boolean").distinct()
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Cut groups into pairs of blocks ``x, y`` to compare, each in a task of its own.
+
+    The members of a large group are put into blocks by size, by whether the group's token is
+    early in them and by whether they are outside its largest component. Two blocks meet only
+    if their sizes are near enough, one has early members and one has members outside. Groups
+    that belong together are left out."""
+    sizes = rows.groupBy("group", "component").agg(F.count("*").alias("c"))
+    most = sizes.groupBy("group").agg(F.max(F.struct("c", "component")).alias("most"), F.count("*").alias("parts"))
+    rows = rows.join(most.where("parts > 1").select("group", F.col("most.component").alias("most")), "group")
+    small = F.col("members") <= BLOCK
+    # Sizes of similar sets differ by less than one step.
+    step = F.floor(F.log(F.col("n")) / math.log(101 / PERCENT)).cast("int")
+    kind = F.struct(F.when(small, 0).otherwise(step).alias("size"), (small | F.col("early")).alias("early"),
+                    (small | (F.col("component") != F.col("most"))).alias("outside"))
+    rows = rows.select("group", kind.alias("kind"), "set_id", "n", "bits", "component")
+    counts = rows.groupBy("group", "kind").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
+    rows = rows.join(counts, ["group", "kind"]).withColumn(
+        "block", F.struct("kind", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks")).cast("int").alias("nth")))
+    blocks = saved(rows.select("group", "block").distinct(), "shingle-blocks")
+    pairs = blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), "group").where(
+        "x <= y AND y.kind.size - x.kind.size <= 1 AND (x.kind.early OR y.kind.early) AND (x.kind.outside OR y.kind.outside)")
+    sides = pairs.select("group", "x", "y", F.col("x").alias("block"), F.lit(False).alias("second")).union(
+        pairs.where("x <> y").select("group", "x", "y", "y", F.lit(True)))
+    return rows.join(sides, ["group", "block"]).select("group", "x", "y", "second", "set_id", "n", "bits", "component")
 
 
 def without_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
