@@ -184,11 +184,25 @@ def test_attention_scores_each_token_once_and_sums_to_one():
     for i, t in enumerate(texts):
         own = targets[of == i].ravel()
         assert own[own >= 0].tolist() == [*t.tolist(), lm.END]
-    model = lm.train([np.arange(50, dtype=np.int32) % 7] * 4, 5000, steps=20)
-    z = lm._attend(model.params, np.zeros((1, lm.WINDOW), np.int32))["z"][:1]
+    learnt = [np.arange(50, dtype=np.int32) % 7] * 4
+    model = lm.new_model(np.bincount(np.concatenate(learnt), minlength=5000), len(learnt))
+    fit = lm.Fit(model.params)
+    fit.learn([model.ids[t] for t in learnt], passes=20)
+    assert fit.steps == 20 and fit.tokens == 4 * 51
+    z = lm._attend(fit.params, np.zeros((1, lm.WINDOW), np.int32))["z"][:1]
     every = np.arange(lm.KNOWN + 1)
-    total = np.exp(lm._outputs(model.params, np.repeat(z, len(every), 0), every)[0]).sum()
+    total = np.exp(lm._outputs(fit.params, np.repeat(z, len(every), 0), every)[0]).sum()
     assert abs(total - 1) < 1e-3
+    assert abs(np.exp(model.rest).sum() - 1) < 1e-6
+
+
+def test_attention_model_learns_from_whole_texts(spark):
+    # Made-up texts whose last words, in one fixed order, are found only by reading all of them.
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcdefgh", k=4000)) + " yellow river" * 60 for _ in range(12)]
+    docs = docs_of(spark, [*texts, "yellow river yellow river", "river river yellow yellow"]).select("doc_id", "text")
+    got = {r.doc_id: r.score for r in lm.score_documents(docs, "doc_id < 12").collect()}
+    assert got[12] > got[13] + 1
 
 
 def test_empty_tables(spark):

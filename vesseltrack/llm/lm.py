@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesseltrack.llm.batches import chunks, hash_sample
+from vesseltrack.llm.batches import chunks
 from vesseltrack.llm.bpe import SPLIT_PATTERN, read_ranks
 from vesseltrack.llm.jaccard import word_values
 from vesseltrack.llm.tables import saved
@@ -19,22 +19,27 @@ from vesseltrack.llm.tables import saved
 #: A window holds this many tokens; its later half is scored, the rest is context.
 WINDOW, SCORED = 32, 16
 WIDTH = 32
-#: Subwords with an output of their own, in groups of 64; all others share what one more gets.
+#: Subwords with an output of their own, in groups of 64; all others share what one more gets,
+#: by their frequency.
 KNOWN = 64 * 40 - 1
-#: Training documents the model learns from at most, and characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 4000
+#: Each round learns from another share of the training texts, then tasks average their models.
+ROUNDS = 6
+#: Windows per step, and steps at least: a small corpus is gone through several times.
 STEPS, BATCH = 1500, 128
+#: Pieces of the parameters that are averaged apart.
+PIECES = 64
 START, END = 0, 1
 WORD_CACHE = 300_000
 
 
 @dataclass
 class AttentionModel:
-    """``ids`` numbers the vocabulary's tokens by frequency (2 on; 0 starts, 1 ends a text)."""
+    """``ids`` numbers the vocabulary's tokens by frequency (2 on; 0 starts, 1 ends a text).
+    Those from ``KNOWN`` on share an output."""
 
     ids: np.ndarray
     params: dict[str, np.ndarray]
-    rest: float  # log probability of one of the subwords that share an output
+    rest: np.ndarray  # log probability of each subword among those that share an output
 
 
 class Subwords:
@@ -150,7 +155,9 @@ def _gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> dict[s
     ds = f["a"] * (da - (da * f["a"]).sum(2, keepdims=True)) * np.float32(WIDTH ** -0.5)
     dq, dk, dv = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ dh
     late = f["e"][:, WINDOW - SCORED:]
-    flat = lambda t: t.reshape(-1, WIDTH)
+
+    def flat(t: np.ndarray) -> np.ndarray:
+        return t.reshape(-1, WIDTH)
     grads |= {"query": flat(late).T @ flat(dq), "key": flat(f["e"]).T @ flat(dk), "value": flat(f["e"]).T @ flat(dv)}
     de = dk @ p["key"].T + dv @ p["value"].T
     de[:, WINDOW - SCORED:] += dh + dq @ p["query"].T
@@ -159,32 +166,50 @@ def _gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> dict[s
     return {k: g / keep.sum() for k, g in grads.items()}
 
 
-def train(texts: list[np.ndarray], size: int, steps: int = STEPS, rate: float = 0.01, seed: int = 11) -> AttentionModel:
-    """Fit the model by Adam on texts given as token ids of a vocabulary of ``size``."""
+def new_model(counts: np.ndarray, texts: int, seed: int = 11) -> AttentionModel:
+    """A model that knows only how often each subword and the end of a text occur."""
     rng = np.random.default_rng(seed)
-    counts = np.bincount(np.concatenate(texts), minlength=size) if texts else np.zeros(size, int)
-    ids = np.full(size, KNOWN, np.int32)
-    common = np.argsort(-counts, kind="stable")[:KNOWN - 2]
-    common = common[counts[common] > 0]
-    ids[common] = np.arange(2, len(common) + 2)
+    order = np.argsort(-counts, kind="stable")
+    ids = np.empty(len(counts), np.int32)
+    ids[order] = np.arange(2, len(counts) + 2)
+    rare = counts[order[KNOWN - 2:]] + 0.5
     groups = (KNOWN + 1) // 64
-    x, y, _ = _windows([ids[t] for t in texts] or [np.zeros(0, np.int32)])
-    seen = np.bincount(y[y >= 0], minlength=KNOWN + 1).reshape(groups, 64) + 0.1
+    seen = np.zeros(KNOWN + 1)
+    seen[END] = texts
+    np.add.at(seen, np.minimum(ids, KNOWN), counts)
+    seen = seen.reshape(groups, 64) + 0.1
     shape = {"embed": (KNOWN + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
              "value": (WIDTH, WIDTH), "up": (WIDTH, 2 * WIDTH), "down": (2 * WIDTH, WIDTH), "group": (WIDTH, groups),
              "member": (groups, WIDTH, 64)}
     p = {k: rng.normal(0, 0.5 if k == "embed" else 0.1, s) for k, s in shape.items()}
     p |= {"up0": np.zeros(2 * WIDTH), "group0": np.log(seen.sum(1) / seen.sum()), "member0": np.log(seen / seen.sum(1, keepdims=True))}
-    p = {k: v.astype(np.float32) for k, v in p.items()}
-    m, v = {k: 0 * a for k, a in p.items()}, {k: 0 * a for k, a in p.items()}
-    for step in range(1, steps + 1):
-        rows = rng.integers(0, len(x), BATCH)
-        for k, g in _gradients(p, x[rows], y[rows]).items():
-            m[k] += 0.1 * (g - m[k])
-            v[k] += 0.01 * (g * g - v[k])
-            now = rate * min(1, 2 * (1 - step / (steps + 1)))
-            p[k] -= np.float32(now) * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(v[k] / (1 - 0.99 ** step)) + 1e-8)
-    return AttentionModel(ids, p, -float(np.log(max(1, size - len(common)))))
+    return AttentionModel(ids, {k: v.astype(np.float32) for k, v in p.items()}, np.log(rare / rare.sum()))
+
+
+class Fit:
+    """Fits parameters by Adam to texts given as the model's numbers of their subwords."""
+
+    def __init__(self, params: dict[str, np.ndarray], rate: float = 0.01, seed: int = 11):
+        self.params, self.rate, self.rng = {k: a.copy() for k, a in params.items()}, rate, np.random.default_rng(seed)
+        self.m, self.v = {k: 0 * a for k, a in params.items()}, {k: 0 * a for k, a in params.items()}
+        self.steps = self.tokens = 0
+
+    def learn(self, texts: list[np.ndarray], passes: int = 1) -> None:
+        """Every token of the texts is a target once in each pass."""
+        x, y, _ = _windows([np.minimum(t, KNOWN) for t in texts])
+        self.tokens += int((y >= 0).sum())
+        for _ in range(passes):
+            order = self.rng.permutation(len(x))
+            for lo in range(0, len(x), BATCH):
+                self._step(x[order[lo:lo + BATCH]], y[order[lo:lo + BATCH]])
+
+    def _step(self, x: np.ndarray, y: np.ndarray) -> None:
+        self.steps += 1
+        p, m, v = self.params, self.m, self.v
+        for k, g in _gradients(p, x, y).items():
+            m[k] += np.float32(0.1) * (g - m[k])
+            v[k] += np.float32(0.01) * (g * g - v[k])
+            p[k] -= np.float32(self.rate / (1 - 0.9 ** self.steps)) * m[k] / (np.sqrt(v[k] / np.float32(1 - 0.99 ** self.steps)) + np.float32(1e-8))
 
 
 def score(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
@@ -195,22 +220,71 @@ def score(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
         target = y[lo:lo + 512]
         keep = target.ravel() >= 0
         t = target.ravel()[keep]
-        logs = _outputs(model.params, _attend(model.params, x[lo:lo + 512])["z"][keep], t)[0].astype(np.float64)
-        logs[t == KNOWN] += model.rest
+        z = _attend(model.params, np.minimum(x[lo:lo + 512], KNOWN))["z"][keep]
+        logs = _outputs(model.params, z, np.minimum(t, KNOWN))[0].astype(np.float64)
+        logs[t >= KNOWN] += model.rest[t[t >= KNOWN] - KNOWN]
         out += np.bincount(np.repeat(of[lo:lo + 512], SCORED)[keep], logs, len(texts))
     return out / np.log(10)
 
 
+def count_subwords(texts: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
+    """How often each subword occurs in all texts of a table of one column."""
+    size = max(ranks.values()) + 1
+    shared = texts.sparkSession.sparkContext.broadcast(ranks)
+
+    def count(batches):
+        subwords, total = Subwords(shared.value), np.zeros(size, np.int64)
+        for b in batches:
+            for t in b.column(0):
+                total += np.bincount(subwords(t.as_py() or ""), minlength=size)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["id", "n"])
+
+    found = texts.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
 def learn_model(training: DataFrame, text: str = "text", doc_id: str = "doc_id", ranks: dict[bytes, int] | None = None) -> AttentionModel:
-    """Train on ``SAMPLE_DOCUMENTS`` of the training documents at most, chosen by the hash of
-    their id, and a stretch of at most ``SAMPLE_CHARS`` characters of each."""
+    """Learn from every token of all training texts.
+
+    In each round tasks fit the model to their own texts of that round's share, chosen by the
+    hash of the id, and their parameters are averaged by the number of tokens. Only sums reach
+    the driver, whose size doesn't depend on the corpus."""
     ranks = ranks or read_ranks()
-    start = F.greatest(F.lit(1), F.floor((F.length("t") - SAMPLE_CHARS) / 2)).cast("int")
-    rows = (training.select(F.xxhash64(F.col(doc_id).cast("string")).alias("h"), F.col(text).alias("t")).where("length(t) > 0")
-            .select("h", F.substring("t", start, F.lit(SAMPLE_CHARS)).alias("t")))
-    rows = hash_sample(rows, "h", SAMPLE_DOCUMENTS).collect()
-    subwords = Subwords(ranks)
-    return train([subwords(r["t"]) for r in rows], max(ranks.values()) + 1)
+    context = training.sparkSession.sparkContext
+    texts = training.select(F.col(text).alias("t"), F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(ROUNDS)).alias("turn"))
+    counts, n = count_subwords(texts.select("t"), ranks), texts.count()
+    model = new_model(counts, n)
+    passes = -(-STEPS * BATCH * SCORED // max(1, int(counts.sum()) + n))
+    for turn in range(ROUNDS):
+        shared = context.broadcast((ranks, model))
+        rate = 0.01 * min(1, 2 * (1 - (turn + 0.5) / ROUNDS))
+
+        def fit(batches):
+            ranks, model = shared.value
+            subwords, own = Subwords(ranks, model.ids), Fit(model.params, rate)
+            for b in batches:
+                for lo, hi, _, _ in chunks(b.column(0)):
+                    own.learn([subwords(t or "") for t in b.column(0)[lo:hi].to_pylist()], passes)
+            if own.tokens:
+                pieces = np.array_split(np.concatenate([a.ravel() for a in own.params.values()]), PIECES)
+                yield pa.RecordBatch.from_pydict({"piece": np.arange(PIECES), "tokens": np.full(PIECES, own.tokens), "params": [x.tobytes() for x in pieces]})
+
+        def average(group: pa.Table) -> pa.Table:
+            tokens = group.column("tokens").to_numpy()
+            total = sum(n * np.frombuffer(x.as_py(), np.float32).astype(np.float64) for n, x in zip(tokens, group.column("params")))
+            return pa.table({"piece": group.column("piece")[:1], "params": [(total / tokens.sum()).astype(np.float32).tobytes()]})
+
+        fitted = texts.where(F.col("turn") == turn).select("t").mapInArrow(fit, "piece bigint, tokens bigint, params binary")
+        rows = fitted.groupBy("piece").applyInArrow(average, "piece bigint, params binary").collect()
+        if rows:
+            flat = np.frombuffer(b"".join(r["params"] for r in sorted(rows)), np.float32)
+            edges = np.cumsum([a.size for a in model.params.values()])[:-1]
+            params = {k: x.reshape(a.shape) for (k, a), x in zip(model.params.items(), np.split(flat, edges))}
+            model = AttentionModel(model.ids, params, model.rest)
+    return model
 
 
 _PACKED = ("chunk string, bucket int, docs array<bigint>, held array<boolean>, sizes binary, scores binary, "
