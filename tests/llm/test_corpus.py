@@ -205,6 +205,23 @@ def test_attention_model_learns_from_whole_texts(spark):
     assert got[12] > got[13] + 1
 
 
+def test_word_counts_move_a_frequent_word_once_per_stretch(spark, monkeypatch):
+    tables, write = {}, lm.saved
+    monkeypatch.setattr(lm, "STEPS", 1)
+    monkeypatch.setattr(lm, "saved", lambda df, name: tables.setdefault(name, write(df, name)))
+    texts = ["the " * 20_000 + "end", "The cat", None, "a dog"]
+    got = {r.doc_id: r for r in lm.score_documents(docs_of(spark, texts).select("doc_id", "text"), "doc_id < 3").collect()}
+    counts = {"the": 20_001, "end": 1, "cat": 1, "": 3}  # "" ends a text
+    for i, t in enumerate(texts):
+        words = [*(t or "").lower().split(), ""]
+        base = sum(np.log10((counts.get(w, 0) + 0.5) / (20_006 + 0.5 * 5)) for w in words)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), 20_006)
+        assert abs(got[i].base_score - base) < 1e-6 * len(words)
+    moved = tables["packed-words"].where("bucket >= 0")
+    size = sum(F.coalesce(F.length(c), F.lit(0)) for c in ("words", "counts", "spots"))
+    assert moved.agg(F.max(size)).first()[0] < 1000
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert jaccard.near_copies(none).count() == 0

@@ -30,6 +30,8 @@ STEPS, BATCH = 1500, 128
 PIECES = 64
 START, END = 0, 1
 WORD_CACHE = 300_000
+#: Text whose words one task counts, as a power of two of bytes.
+BUCKET_BITS = 25
 
 
 @dataclass
@@ -195,10 +197,11 @@ class Fit:
         self.steps = self.tokens = 0
 
     def learn(self, texts: list[np.ndarray], passes: int = 1) -> None:
-        """Every token of the texts is a target once in each pass."""
+        """Every token of the texts is a target once in each pass. There is one pass at least,
+        and no more of them than fill a round's part of ``STEPS``."""
         x, y, _ = _windows([np.minimum(t, KNOWN) for t in texts])
         self.tokens += int((y >= 0).sum())
-        for _ in range(passes):
+        for _ in range(max(1, min(passes, STEPS // ROUNDS // -(-len(x) // BATCH)))):
             order = self.rng.permutation(len(x))
             for lo in range(0, len(x), BATCH):
                 self._step(x[order[lo:lo + BATCH]], y[order[lo:lo + BATCH]])
@@ -288,7 +291,7 @@ def learn_model(training: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 
 _PACKED = ("chunk string, bucket int, docs array<bigint>, held array<boolean>, sizes binary, scores binary, "
-           "words binary, counts binary, spots binary")
+           "spots binary, words binary, counts binary")
 
 
 def score_documents(docs: DataFrame, training: str, text: str = "text", doc_id: str = "doc_id",
@@ -301,12 +304,13 @@ def score_documents(docs: DataFrame, training: str, text: str = "text", doc_id:
     counts cover all training texts; words are compared by 64-bit values of their lower-case
     form. Repeated rows stay.
 
-    Words are packed by bucket of their value and stretch of documents, so that a task counts
-    the words of one bucket and answers with a sum per document."""
+    Each stretch of documents sends every word once, with its count, to the bucket of its value.
+    There a task adds up the counts and answers with the totals, from which the stretch's own
+    documents are scored. So a frequent word takes no more room than others."""
     ranks = read_ranks(ranks_path)
     learnt = F.coalesce(F.expr(training), F.lit(False))
     model = learn_model(docs.where(learnt), text, doc_id, ranks)
-    buckets = max(12, -(-docs.count() // 8000))
+    buckets = max(12, (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) >> BUCKET_BITS)
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), (~learnt).alias("held"), F.col(text).alias("text"))
 
@@ -320,45 +324,36 @@ def score_documents(docs: DataFrame, training: str, text: str = "text", doc_id:
                 held = b.column(1)[lo:hi]
                 texts = [subwords(t or "") for t in b.column(2)[lo:hi].to_pylist()]
                 name = f"{int(name, 16) + 1:016x}"
+                words, spots = np.unique(values, return_inverse=True)
+                counts = np.bincount(spots, np.repeat(~held.to_numpy(zero_copy_only=False), sizes), len(words)).astype(np.uint32)
+                order = np.argsort(words % np.uint64(buckets), kind="stable")
+                place = np.empty(len(words), np.uint32)
+                place[order] = np.arange(len(words))
+                words, counts = words[order], counts[order]
                 out = [{"chunk": name, "bucket": -1, "docs": b.column(0)[lo:hi].to_pylist(), "held": held.to_pylist(),
-                        "sizes": sizes.astype(np.int64).tobytes(), "scores": score(model, texts).tobytes()}]
-                doc = np.repeat(np.arange(hi - lo, dtype=np.uint32), sizes)
-                order = np.lexsort((values, values % np.uint64(buckets)))
-                values, doc = values[order], doc[order]
-                words, at, counts = np.unique(values, return_index=True, return_counts=True)
-                order = np.argsort(at)
-                words, at, counts = words[order], at[order], counts[order].astype(np.uint32)
-                known = np.add.reduceat(~held.to_numpy(zero_copy_only=False)[doc], at, dtype=np.uint32) if len(at) else counts
+                        "sizes": sizes.astype(np.int64).tobytes(), "scores": score(model, texts).tobytes(), "spots": place[spots].tobytes()}]
                 edges = np.searchsorted(words % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
-                spots = np.append(at, len(doc))
                 for k, (i, j) in enumerate(zip(edges, edges[1:])):
                     if i < j:
-                        out.append({"chunk": name, "bucket": k, "words": words[i:j].tobytes(),
-                                    "counts": np.stack([counts[i:j], known[i:j]]).tobytes(), "spots": doc[spots[i]:spots[j]].tobytes()})
+                        out.append({"chunk": name, "bucket": k, "words": words[i:j].tobytes(), "counts": counts[i:j].tobytes()})
                 yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema([("chunk", pa.string()), ("bucket", pa.int32()), ("docs", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_()))]
-                       + [(c, pa.binary()) for c in ("sizes", "scores", "words", "counts", "spots")])
+                       + [(c, pa.binary()) for c in ("sizes", "scores", "spots", "words", "counts")])
     packed = saved(rows.mapInArrow(pack, _PACKED), "packed-words")
 
     def count(group: pa.Table) -> pa.Table:
         words = [np.frombuffer(w, np.uint64) for w in group.column("words").to_pylist()]
-        counts = [np.frombuffer(c, np.uint32).reshape(2, -1) for c in group.column("counts").to_pylist()]
+        counts = [np.frombuffer(c, np.uint32) for c in group.column("counts").to_pylist()]
         names, at = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(at, np.concatenate([c[1] for c in counts]), len(names))
-        logs, lo, out = np.log10(total + 0.5), 0, []
-        for chunk, c, spots in zip(group.column("chunk").to_pylist(), counts, group.column("spots").to_pylist()):
-            mine, lo = np.repeat(at[lo:lo + c.shape[1]], c[0]), lo + c.shape[1]
-            doc, of = np.unique(np.frombuffer(spots, np.uint32), return_inverse=True)
-            out.append((chunk, doc.tobytes(), np.bincount(of, total[mine] > 0).astype(np.uint32).tobytes(), np.bincount(of, logs[mine]).tobytes()))
-        columns = [pa.array(c) for c in zip(*out)]
-        seen = [int((total > 0).sum())] + [0] * (len(out) - 1)
-        words = [int(total.sum())] + [0] * (len(out) - 1)
-        return pa.table([*columns, pa.array(seen, pa.int64()), pa.array(words, pa.int64())],
-                        names=["chunk", "doc", "known", "logs", "seen", "words"])
-
-    sums = saved(packed.where("bucket >= 0").select("bucket", "chunk", "words", "counts", "spots").groupBy("bucket").applyInArrow(
-        count, "chunk string, doc binary, known binary, logs binary, seen bigint, words bigint"), "word-sums")
+        total = np.bincount(at, np.concatenate(counts), len(names)).astype(np.int64)
+        totals = [total[x].tobytes() for x in np.split(at, np.cumsum([len(w) for w in words])[:-1])]
+        first = np.arange(len(words)) == 0
+        return pa.table({"chunk": group.column("chunk"), "bucket": group.column("bucket"), "totals": pa.array(totals, pa.binary()),
+                         "seen": first * int((total > 0).sum()), "words": first * int(total.sum())})
+
+    sums = saved(packed.where("bucket >= 0").select("bucket", "chunk", "words", "counts").groupBy("bucket").applyInArrow(
+        count, "chunk string, bucket int, totals binary, seen bigint, words bigint"), "word-sums")
     seen = sums.agg(F.sum("seen"), F.sum("words")).first()
     ends = docs.where(learnt).count()
     distinct, total = (seen[0] or 0) + (ends > 0), (seen[1] or 0) + ends
@@ -368,15 +363,15 @@ def score_documents(docs: DataFrame, training: str, text: str = "text", doc_id:
     def unpack(key, heads: pa.Table, parts: pa.Table) -> pa.Table:
         head = heads.slice(0, 1).to_pylist()[0]
         sizes = np.frombuffer(head["sizes"], np.int64)
-        known, logs = np.full(len(sizes), int(ends > 0)), np.full(len(sizes), end)
-        for r in parts.to_pylist():
-            doc = np.frombuffer(r["doc"], np.uint32)
-            known[doc] += np.frombuffer(r["known"], np.uint32)
-            logs[doc] += np.frombuffer(r["logs"], np.float64)
+        totals = b"".join(r["totals"] for r in sorted(parts.to_pylist(), key=lambda r: r["bucket"]))
+        seen = np.frombuffer(totals, np.int64)[np.frombuffer(head["spots"], np.uint32)]
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        known = np.bincount(doc, seen > 0, len(sizes)) + (ends > 0)
+        logs = np.bincount(doc, np.log10(seen + 0.5), len(sizes)) + end
         return pa.table({"doc_id": pa.array(head["docs"], pa.int64()), "held_out": pa.array(head["held"], pa.bool_()),
                          "n_tokens": sizes + 1, "n_known": known.astype(np.int64), "train_tokens": np.full(len(sizes), total, np.int64),
                          "base_score": logs - (sizes + 1) * share, "score": np.frombuffer(head["scores"], np.float64)})
 
-    heads = packed.where("bucket < 0").select("chunk", "docs", "held", "sizes", "scores").groupBy("chunk")
-    return heads.cogroup(sums.select("chunk", "doc", "known", "logs").groupBy("chunk")).applyInArrow(
+    heads = packed.where("bucket < 0").select("chunk", "docs", "held", "sizes", "scores", "spots").groupBy("chunk")
+    return heads.cogroup(sums.select("chunk", "bucket", "totals").groupBy("chunk")).applyInArrow(
         unpack, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
