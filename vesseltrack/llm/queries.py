@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesseltrack.llm import bpe, embeddings, jaccard, language, lm, mixing, pii, quality
+from vesseltrack.llm import bpe, clusters, embeddings, filters, jaccard, language, lm, mixing, pii, quality, topk
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,20 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document, learnt outside the held-out fifth."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     return lm.score_documents(docs, "crc32(cast(coalesce(cast(doc_id AS string), '') AS binary)) % 5 <> 1")
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sixteen exact clusters of the embeddings with 64 components, after three rounds."""
+    vectors = clusters.integer_vectors(read(spark, base_dir, "embeddings"), "embedding", 64, size=64)
+    return clusters.cluster_vectors(vectors, clusters=16, rounds=3)
+
+
+def highest_vector_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five highest inner products with all embeddings, for each fiftieth id."""
+    return topk.highest_products(read(spark, base_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of the filters."""
+    rows = filters.failed_filters(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+    return filters.filter_interactions(rows, "".join(filters.TEXT_FILTERS) + filters.REPEATED)
