@@ -81,9 +81,10 @@ def test_segment_bounds_spare_products():
     rng = np.random.default_rng(4)
     x = np.repeat(rng.integers(-99, 99, (2000, 8)), 8, 1) + rng.integers(-9, 9, (2000, 64))
     ids = np.arange(2000)
-    best, full = topk.search_block(x[:50], ids[:50], x, ids, ids, 5)
+    query, found, score, full = topk.search_block(x[:50], ids[:50], x, ids, ids, 5)
     want = [sorted((-s, j) for j, s in enumerate(row) if j != i)[:5] for i, row in enumerate((x[:50] @ x.T).tolist())]
-    assert list(zip((-best.score).tolist(), best.ids.tolist())) == [r for rows in want for r in rows]
+    assert query.tolist() == sorted(list(range(50)) * 5)
+    assert list(zip((-score).tolist(), found.tolist())) == [r for rows in want for r in rows]
     assert full < 50 * 2000 / 5
 
 

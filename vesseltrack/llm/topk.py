@@ -13,15 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesseltrack.llm.clusters import integer_vectors, matrix
+from vesseltrack.llm.clusters import integer_vectors
 from vesseltrack.llm.tables import saved
 
 #: Components per segment, coarse to fine.
 SEGMENTS = (16, 4, 2)
 #: Vectors packed together; a task compares one block of queries with one of all vectors.
 BLOCK = 8192
-#: Queries and vectors whose bounds are held at once.
-QUERIES, VECTORS = 128, 2048
+#: Queries whose bounds are held at once.
+QUERIES = 128
 
 
 def segment_statistics(x: np.ndarray, segment: int) -> np.ndarray:
@@ -32,59 +32,47 @@ def segment_statistics(x: np.ndarray, segment: int) -> np.ndarray:
     return np.concatenate([parts.mean(2), parts.std(2)], 1) * np.sqrt(segment)
 
 
-class Best:
-    """The ``k`` best vectors of every query so far: high scores first, then small ids."""
+def _highest(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Which entries are among the ``k`` best of their query: high scores first, then small ids."""
+    order = np.lexsort((ids, -score, query))
+    query = query[order]
+    return order[np.arange(len(query)) - np.searchsorted(query, query) < k]
 
-    def __init__(self, queries: int, k: int):
-        self.k = k
-        self.query, self.ids, self.score = (np.zeros(0, np.int64) for _ in range(3))
-        self.least = np.full(queries, np.iinfo(np.int64).min)
 
-    def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
-        query, ids, score = (np.concatenate(p) for p in ((self.query, query), (self.ids, ids), (self.score, score)))
-        order = np.lexsort((ids, -score, query))
-        query, ids, score = query[order], ids[order], score[order]
-        nth = np.arange(len(query)) - np.searchsorted(query, query)
-        self.query, self.ids, self.score = (c[nth < self.k] for c in (query, ids, score))
-        last = nth == self.k - 1
-        self.least[query[last]] = score[last]
-
-
-def search_block(queries: np.ndarray, own: np.ndarray, x: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[Best, int]:
-    """The best of the vectors ``x`` for each query, other than the row it is itself, and how many
-    inner products were computed in full. ``own`` and ``rows`` number the rows of the table."""
-    best, full = Best(len(queries), k), 0
+def search_block(queries: np.ndarray, own: np.ndarray, x: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The best of the vectors ``x`` for each query, other than the row it is itself: numbers of
+    queries, ids, scores; and how many inner products were computed in full. ``own`` and ``rows``
+    number the rows of the table."""
     levels = [(segment_statistics(queries, s), segment_statistics(x, s)) for s in SEGMENTS]
-    # Long vectors first: they tend to set a high score to beat.
-    order = np.argsort(-(levels[0][1] ** 2).sum(1), kind="stable")
-    slack = 1e-9 * np.sqrt((queries.astype(np.float64) ** 2).sum(1).max(initial=0) * (x.astype(np.float64) ** 2).sum(1).max(initial=0)) + 1e-6
-    for lo in range(0, len(x), VECTORS):
-        some = order[lo:lo + VECTORS]
-        for at in range(0, len(queries), QUERIES):
-            q = np.arange(at, min(len(queries), at + QUERIES))
-            bound = levels[0][0][q] @ levels[0][1][some].T + slack
-            if lo == 0:  # the most promising ones set the first score to beat
-                first = np.argpartition(-(levels[-1][0][q] @ levels[-1][1][some].T), min(k, len(some) - 1), 1)[:, :k + 1]
-                i, j = np.repeat(q, first.shape[1]), some[first.ravel()]
-                full += _measure(best, queries, own, x, rows, ids, i, j)
-                bound[np.arange(len(q))[:, None], first] = -np.inf
-            i, j = np.nonzero(bound >= best.least[q][:, None])
-            i, j = q[i], some[j]
-            for of_queries, of_vectors in levels[1:]:
-                keep = np.concatenate([np.zeros(0, bool), *[
-                    np.einsum("nd,nd->n", of_queries[i[n:n + 8192]], of_vectors[j[n:n + 8192]]) + slack >= best.least[i[n:n + 8192]]
-                    for n in range(0, len(i), 8192)]])
-                i, j = i[keep], j[keep]
-            for n in range(0, len(i), 8192):
-                full += _measure(best, queries, own, x, rows, ids, i[n:n + 8192], j[n:n + 8192])
-    return best, full
-
-
-def _measure(best: Best, queries, own, x, rows, ids, i: np.ndarray, j: np.ndarray) -> int:
-    other = own[i] != rows[j]
-    i, j = i[other], j[other]
-    best.add(i, ids[j], np.einsum("nd,nd->n", queries[i], x[j]))
-    return len(i)
+    longest = [np.sqrt((v.astype(np.float64) ** 2).sum(1).max(initial=0)) for v in (queries, x)]
+    slack = 1e-9 * longest[0] * longest[1] + 1e-6  # far above any rounding error
+    out, full = [], 0
+
+    def measure(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int64), *[np.einsum("nd,nd->n", queries[i[n:n + 8192]], x[j[n:n + 8192]]) for n in range(0, len(i), 8192)]])
+
+    for at in range(0, len(queries), QUERIES):
+        q = np.arange(at, min(len(queries), at + QUERIES))
+        # The most promising vectors set a score to beat. One more than asked for, as the query
+        # itself may be among them.
+        first = np.argpartition(-(levels[-1][0][q] @ levels[-1][1].T), min(k, len(x) - 1), 1)[:, :k + 1]
+        score = measure(np.repeat(q, first.shape[1]), first.ravel()).reshape(first.shape)
+        score[own[q][:, None] == rows[first]] = np.iinfo(np.int64).min
+        least = np.sort(score, 1)[:, -k] if first.shape[1] >= k else np.full(len(q), np.iinfo(np.int64).min)
+        open_, near = own[q][:, None] != rows, np.arange(len(x))
+        for of_queries, of_vectors in levels:
+            open_ &= of_queries[q] @ of_vectors[near].T + slack >= least[:, None]
+            left = open_.any(0)
+            open_, near = open_[:, left], near[left]
+        i, j = np.nonzero(open_)
+        i, j, least = q[i], near[j], least[i]
+        score = measure(i, j)
+        full += len(i) + first.size
+        high = score >= least
+        i, j, score = i[high], ids[j[high]], score[high]
+        best = _highest(i, j, score, k)
+        out.append((i[best], j[best], score[best]))
+    return *(np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*out)), full
 
 
 def highest_products(vectors: DataFrame, queries: str, k: int = 5, scale: int = 256, vector: str = "embedding",
@@ -122,8 +110,8 @@ def highest_products(vectors: DataFrame, queries: str, k: int = 5, scale: int =
         for batch in batches:
             for r in range(len(batch)):
                 own, query_ids, q, row, ids, x = (np.frombuffer(batch.column(c)[r].as_buffer(), np.int32 if c % 3 == 2 else np.int64) for c in range(6))
-                best, _ = search_block(q.reshape(-1, wide).astype(np.int64), own, x.reshape(-1, wide).astype(np.int64), row, ids, k)
-                yield pa.RecordBatch.from_arrays([pa.array(own[best.query]), pa.array(query_ids[best.query]), pa.array(best.ids), pa.array(best.score)],
+                query, found, score, _ = search_block(q.reshape(-1, wide).astype(np.int64), own, x.reshape(-1, wide).astype(np.int64), row, ids, k)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (own[query], query_ids[query], found, score)],
                                                  names=["row", "query_id", "vec_id", "score"])
 
     # Every block of vectors meets every block of queries, each pair in a task's turn of its own.
