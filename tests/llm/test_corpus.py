@@ -10,6 +10,7 @@ from array import array
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from vesseltrack.llm import bpe, chat, embeddings, jaccard, language, lm, mixing, pii, quality, simhash
@@ -201,13 +202,12 @@ def test_attention_model_learns_from_whole_texts(spark):
     rng = random.Random(9)
     texts = [" ".join(rng.choices("abcdefgh", k=4000)) + " yellow river" * 60 for _ in range(12)]
     docs = docs_of(spark, [*texts, "yellow river yellow river", "river river yellow yellow"]).select("doc_id", "text")
-    got = {r.doc_id: r.score for r in lm.score_documents(docs, "doc_id < 12").collect()}
+    got = {r.doc_id: r.score for r in lm.score_documents(docs, "doc_id < 12", passes=30).collect()}
     assert got[12] > got[13] + 1
 
 
 def test_word_counts_move_a_frequent_word_once_per_stretch(spark, monkeypatch):
     tables, write = {}, lm.saved
-    monkeypatch.setattr(lm, "STEPS", 1)
     monkeypatch.setattr(lm, "saved", lambda df, name: tables.setdefault(name, write(df, name)))
     texts = ["the " * 20_000 + "end", "The cat", None, "a dog"]
     got = {r.doc_id: r for r in lm.score_documents(docs_of(spark, texts).select("doc_id", "text"), "doc_id < 3").collect()}
@@ -229,3 +229,79 @@ def test_empty_tables(spark):
     assert pii.find_personal_data(none).count() == bpe.encode_documents(none).count() == simhash.fingerprints(none).count() == 0
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert lm.score_documents(none.select("doc_id", "text"), "true").count() == 0
+
+
+def test_pairs_that_fail_a_further_order_fetch_no_text(spark, monkeypatch):
+    rng = random.Random(12)
+    base = rng.choices([f"w{i}" for i in range(900)], k=60)
+    texts = [" ".join(base[:9] + rng.choices([f"v{i}" for i in range(900)], k=51)) for _ in range(60)] + [" ".join([*base, "end"]), " ".join(base)]
+    values = [jaccard.shingle_values(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0] for t in texts]
+    none = np.zeros(0, np.uint64)
+    first = [jaccard._first_tokens(v, none) for v in values]
+    near = [(i, j) for i in range(62) for j in range(i) if 100 * len(np.intersect1d(values[i], values[j])) >= 80 * len(np.union1d(values[i], values[j]))]
+    assert near == [(61, 60)] and jaccard._meet(first[60], first[61])
+    rows = [(i, len(v), f, None) for i, (v, f) in enumerate(zip(values, first))]
+    members = spark.createDataFrame(rows, "set_id long, n long, later binary, wide binary")
+    pairs = spark.createDataFrame([(i, j, False) for i in range(62) for j in range(i)], "a long, b long, sure boolean")
+    kept = {(r.a, r.b) for r in jaccard._possible(pairs, members).where("possible").collect()}
+    assert kept == {(i, j) for i in range(62) for j in range(i) if jaccard._meet(first[i], first[j])}
+    assert (61, 60) in kept and len(kept) < 0.8 * pairs.count()
+
+
+def test_one_row_of_each_group_stays_with_odd_ids(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(None, a), (None, a), (3, a + " end"), (3, b), (4, b), (3, b), (5, b + " end"), (6, ""), (6, None), (7, "one two"), (None, "one two"), (None, "xy")]
+    got = jaccard.without_near_copies(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, component int"))
+    assert sorted(map(str, got.select("doc_id", "text").collect())) == sorted(map(str, map(lambda r: Row(doc_id=r[0], text=r[1]), [
+        (3, a + " end"), (3, b), (6, ""), (6, None), (7, "one two"), (None, "xy")])))
+    assert got.columns == ["doc_id", "text", "component"]
+    found = jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.component_id for r in found.where("doc_id IS NULL AND n_shingles > 1").collect()] == [3, 3]
+
+
+def plain_score(model, text):
+    """Log10 probability of one text, token by token, from the same windows of context."""
+    p, text, total = model.params, [int(t) for t in text] + [lm.END], 0.0
+    for i, t in enumerate(text):
+        start = i - i % lm.SCORED - (lm.WINDOW - lm.SCORED)
+        before = [(lm.START if k == 0 else min(text[k - 1], lm.KNOWN), k - start) for k in range(max(0, start), i + 1)]
+        e = np.array([p["embed"][token] + p["place"][place] for token, place in before], float)
+        a = (e @ p["key"]) @ (e[-1] @ p["query"]) / lm.WIDTH ** 0.5
+        a = np.exp(a - a.max()) / np.exp(a - a.max()).sum()
+        h = e[-1] + a @ (e @ p["value"])
+        z = h + np.maximum(h @ p["up"] + p["up0"], 0) @ p["down"]
+        known = min(t, lm.KNOWN)
+        for scores, one in ((z @ p["group"] + p["group0"], known >> 6), (z @ p["member"][known >> 6] + p["member0"][known >> 6], known & 63)):
+            total += scores[one] - np.log(np.exp(scores).sum())
+        total += model.rest[t - lm.KNOWN] if t >= lm.KNOWN else 0
+    return total / np.log(10)
+
+
+def test_attention_scores_equal_a_plain_version_and_need_no_other_text():
+    rng = np.random.default_rng(7)
+    texts = [rng.integers(2, 4000, n).astype(np.int32) for n in (0, 1, 15, 31, 47, 48, 49, 200)]
+    model = lm.new_model(np.bincount(np.concatenate(texts), minlength=5000), len(texts))
+    fit = lm.Fit(model.params)
+    fit.learn([np.minimum(t, lm.KNOWN) for t in texts], passes=3)
+    model.params = fit.params
+    got = lm.score(model, texts)
+    assert np.allclose(got, [plain_score(model, t) for t in texts], rtol=1e-4)
+    for i, t in enumerate(texts):
+        assert np.allclose(lm.score(model, [t]), got[i], rtol=1e-5)
+
+
+def test_gradients_of_the_attention_model():
+    rng = np.random.default_rng(8)
+    x, y, _ = lm._windows([rng.integers(2, 300, 70).astype(np.int32), rng.integers(2, 300, 5).astype(np.int32)])
+    p = {k: v.astype(np.float64) for k, v in lm.new_model(np.ones(5000, int), 2).params.items()}
+
+    def loss(p):
+        keep = y.ravel() >= 0
+        return -lm._outputs(p, lm._attend(p, x)["z"][keep], y.ravel()[keep])[0].mean()
+    for name, grad in lm._gradients(p, x, y).items():
+        at = np.unravel_index(np.abs(grad).argmax(), grad.shape)
+        moved = {k: v.copy() for k, v in p.items()}
+        moved[name][at] += 1e-3
+        high = loss(moved)
+        moved[name][at] -= 2e-3
+        assert abs((high - loss(moved)) / 2e-3 - grad[at]) < 1e-3 * max(1, abs(grad[at])), name

@@ -16,16 +16,18 @@ from vesseltrack.llm.bpe import SPLIT_PATTERN, read_ranks
 from vesseltrack.llm.jaccard import word_values
 from vesseltrack.llm.tables import saved
 
-#: A window holds this many tokens; its later half is scored, the rest is context.
-WINDOW, SCORED = 32, 16
+#: A window holds this many tokens; the last ones are scored, the rest is context.
+WINDOW, SCORED = 64, 48
 WIDTH = 32
 #: Subwords with an output of their own, in groups of 64; all others share what one more gets,
 #: by their frequency.
 KNOWN = 64 * 40 - 1
 #: Each round learns from another share of the training texts, then tasks average their models.
 ROUNDS = 6
-#: Windows per step, and steps at least: a small corpus is gone through several times.
-STEPS, BATCH = 1500, 128
+#: Windows per step.
+BATCH = 64
+#: Targets of one output group that are multiplied together.
+ROWS = 32
 #: Pieces of the parameters that are averaged apart.
 PIECES = 64
 START, END = 0, 1
@@ -72,8 +74,9 @@ def _words(text: str) -> list[str]:
 
 
 def _windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, targets and the text of each window. Windows overlap by half, and every token is
-    the target of exactly one; -1 pads. Inputs are the tokens before the targets."""
+    """Inputs, targets and the text of each window. Windows overlap, and every token is the target
+    of exactly one; -1 pads. Inputs are the tokens before the targets. ``START`` stands before a
+    text's first token and nothing before that, so a text's score depends on no other text."""
     sizes = np.array([len(t) + 1 for t in texts])
     counts = -(-sizes // SCORED)
     flat = np.full(int(counts.sum()) * SCORED, -1, np.int32)
@@ -83,14 +86,11 @@ def _windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         flat[at + len(t)] = END
     targets = flat.reshape(-1, SCORED)
     of = np.repeat(np.arange(len(texts)), counts)
-    before = np.full(len(flat) + WINDOW, -1, np.int32)
-    before[WINDOW - SCORED + 1:][:len(flat)] = flat
-    at = np.arange(len(targets))[:, None] * SCORED + np.arange(WINDOW)
-    inputs = before[at]
-    begins = first[of]
-    lead = (np.arange(len(targets)) == begins)
-    inputs[lead, :WINDOW - SCORED] = -1
-    inputs[lead, WINDOW - SCORED] = START
+    # Places of the inputs within their text; START has place -1.
+    place = ((np.arange(len(targets)) - first[of]) * SCORED)[:, None] + np.arange(WINDOW) - (WINDOW - SCORED) - 1
+    inputs = flat[np.maximum(place + (first[of] * SCORED)[:, None], 0)]
+    inputs[place == -1] = START
+    inputs[place < -1] = -1
     return inputs, targets, of
 
 
@@ -99,7 +99,7 @@ _FUTURE = np.arange(WINDOW)[None, :] > _QUERY[:, None]
 
 
 def _attend(p: dict[str, np.ndarray], x: np.ndarray) -> dict[str, np.ndarray]:
-    """Hidden states of the scored half: attention to earlier tokens, then a small network."""
+    """Hidden states of the scored part: attention to earlier tokens, then a small network."""
     e = p["embed"][np.maximum(x, 0)] + p["place"]
     q, k, v = e[:, WINDOW - SCORED:] @ p["query"], e @ p["key"], e @ p["value"]
     a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5)
@@ -120,29 +120,39 @@ def _log_softmax(z: np.ndarray) -> np.ndarray:
 
 def _outputs(p: dict[str, np.ndarray], z: np.ndarray, y: np.ndarray, grads: dict[str, np.ndarray] | None = None):
     """Log probability of each target: of its group of 64, then within the group. With
-    ``grads`` also the gradient of the summed loss with respect to ``z``."""
+    ``grads`` also the gradient of the summed loss with respect to ``z``.
+
+    Targets are put in order of their groups and cut into blocks of one group, which are
+    multiplied in one batch."""
     group, member = y >> 6, y & 63
     lg = _log_softmax(z @ p["group"] + p["group0"])
     out = np.take_along_axis(lg, group[:, None], 1)[:, 0]
-    back = None
-    if grads is not None:
-        d = np.exp(lg)
-        d[np.arange(len(y)), group] -= 1
-        grads["group"], grads["group0"], back = z.T @ d, d.sum(0), d @ p["group"].T
-        grads["member"], grads["member0"] = np.zeros_like(p["member"]), np.zeros_like(p["member0"])
     order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(len(p["member"]) + 1))
-    for g in range(len(p["member"])):
-        rows = order[edges[g]:edges[g + 1]]
-        if len(rows):
-            lm = _log_softmax(z[rows] @ p["member"][g] + p["member0"][g])
-            out[rows] += lm[np.arange(len(rows)), member[rows]]
-            if grads is not None:
-                d = np.exp(lm)
-                d[np.arange(len(rows)), member[rows]] -= 1
-                grads["member"][g], grads["member0"][g] = z[rows].T @ d, d.sum(0)
-                back[rows] += d @ p["member"][g].T
-    return out, back
+    sizes = np.bincount(group, minlength=len(p["member"]))
+    blocks = -(-sizes // ROWS)
+    of = np.repeat(np.arange(len(sizes)), blocks)
+    ends = np.cumsum(sizes)
+    at = np.empty(len(y), np.int64)  # place of each target in the padded blocks
+    at[order] = np.arange(len(y)) - np.repeat(ends - sizes, sizes) + np.repeat((np.cumsum(blocks) - blocks) * ROWS, sizes)
+    padded = np.zeros((len(of) * ROWS, WIDTH), np.float32)
+    padded[at] = z
+    padded = padded.reshape(-1, ROWS, WIDTH)
+    lm = _log_softmax((padded @ p["member"][of] + p["member0"][of][:, None]).reshape(-1, 64))
+    out += lm[at, member]
+    if grads is None:
+        return out, None
+    d = np.exp(lg)
+    d[np.arange(len(y)), group] -= 1
+    grads["group"], grads["group0"], back = z.T @ d, d.sum(0), d @ p["group"].T
+    d = np.zeros_like(lm)
+    d[at] = np.exp(lm[at])
+    d[at, member] -= 1
+    d = d.reshape(-1, ROWS, 64)
+    grads["member"], grads["member0"] = np.zeros_like(p["member"]), np.zeros_like(p["member0"])
+    there, starts = np.unique(of, return_index=True)
+    grads["member"][there] = np.add.reduceat(padded.transpose(0, 2, 1) @ d, starts)
+    grads["member0"][there] = np.add.reduceat(d.sum(1), starts)
+    return out, back + (d @ p["member"][of].transpose(0, 2, 1)).reshape(-1, WIDTH)[at]
 
 
 def _gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
@@ -164,7 +174,10 @@ def _gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> dict[s
     de = dk @ p["key"].T + dv @ p["value"].T
     de[:, WINDOW - SCORED:] += dh + dq @ p["query"].T
     grads["place"], grads["embed"] = de.sum(0), np.zeros_like(p["embed"])
-    np.add.at(grads["embed"], x[x >= 0], de[x >= 0])
+    order = np.argsort(x, axis=None, kind="stable")
+    tokens, starts = np.unique(x.ravel()[order], return_index=True)
+    sums = np.add.reduceat(flat(de)[order], starts)
+    grads["embed"][tokens[tokens >= 0]] = sums[tokens >= 0]
     return {k: g / keep.sum() for k, g in grads.items()}
 
 
@@ -197,11 +210,10 @@ class Fit:
         self.steps = self.tokens = 0
 
     def learn(self, texts: list[np.ndarray], passes: int = 1) -> None:
-        """Every token of the texts is a target once in each pass. There is one pass at least,
-        and no more of them than fill a round's part of ``STEPS``."""
+        """Every token of the texts is a target once in each pass."""
         x, y, _ = _windows([np.minimum(t, KNOWN) for t in texts])
         self.tokens += int((y >= 0).sum())
-        for _ in range(max(1, min(passes, STEPS // ROUNDS // -(-len(x) // BATCH)))):
+        for _ in range(passes):
             order = self.rng.permutation(len(x))
             for lo in range(0, len(x), BATCH):
                 self._step(x[order[lo:lo + BATCH]], y[order[lo:lo + BATCH]])
@@ -219,14 +231,14 @@ def score(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
     """Log10 probability of each text, given as the model's numbers of its subwords."""
     x, y, of = _windows(texts)
     out = np.zeros(len(texts))
-    for lo in range(0, len(x), 512):
-        target = y[lo:lo + 512]
+    for lo in range(0, len(x), BATCH):
+        target = y[lo:lo + BATCH]
         keep = target.ravel() >= 0
         t = target.ravel()[keep]
-        z = _attend(model.params, np.minimum(x[lo:lo + 512], KNOWN))["z"][keep]
+        z = _attend(model.params, np.minimum(x[lo:lo + BATCH], KNOWN))["z"][keep]
         logs = _outputs(model.params, z, np.minimum(t, KNOWN))[0].astype(np.float64)
         logs[t >= KNOWN] += model.rest[t[t >= KNOWN] - KNOWN]
-        out += np.bincount(np.repeat(of[lo:lo + 512], SCORED)[keep], logs, len(texts))
+        out += np.bincount(np.repeat(of[lo:lo + BATCH], SCORED)[keep], logs, len(texts))
     return out / np.log(10)
 
 
@@ -249,8 +261,9 @@ def count_subwords(texts: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
     return counts
 
 
-def learn_model(training: DataFrame, text: str = "text", doc_id: str = "doc_id", ranks: dict[bytes, int] | None = None) -> AttentionModel:
-    """Learn from every token of all training texts.
+def learn_model(training: DataFrame, text: str = "text", doc_id: str = "doc_id", ranks: dict[bytes, int] | None = None,
+                passes: int = 1) -> AttentionModel:
+    """Learn from every token of all training texts, ``passes`` times each.
 
     In each round tasks fit the model to their own texts of that round's share, chosen by the
     hash of the id, and their parameters are averaged by the number of tokens. Only sums reach
@@ -260,7 +273,6 @@ def learn_model(training: DataFrame, text: str = "text", doc_id: str = "doc_id",
     texts = training.select(F.col(text).alias("t"), F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(ROUNDS)).alias("turn"))
     counts, n = count_subwords(texts.select("t"), ranks), texts.count()
     model = new_model(counts, n)
-    passes = -(-STEPS * BATCH * SCORED // max(1, int(counts.sum()) + n))
     for turn in range(ROUNDS):
         shared = context.broadcast((ranks, model))
         rate = 0.01 * min(1, 2 * (1 - (turn + 0.5) / ROUNDS))
@@ -295,7 +307,7 @@ _PACKED = ("chunk string, bucket int, docs array<bigint>, held array<boolean>, s
 
 
 def score_documents(docs: DataFrame, training: str, text: str = "text", doc_id: str = "doc_id",
-                    ranks_path: str | None = None) -> DataFrame:
+                    ranks_path: str | None = None, passes: int = 1) -> DataFrame:
     """Score every whole text, learning from the rows where the condition ``training`` holds.
 
     Returns ``doc_id, held_out, n_tokens`` (words and one end), ``n_known`` (tokens seen in
@@ -309,7 +321,7 @@ def score_documents(docs: DataFrame, training: str, text: str = "text", doc_id:
     documents are scored. So a frequent word takes no more room than others."""
     ranks = read_ranks(ranks_path)
     learnt = F.coalesce(F.expr(training), F.lit(False))
-    model = learn_model(docs.where(learnt), text, doc_id, ranks)
+    model = learn_model(docs.where(learnt), text, doc_id, ranks, passes)
     buckets = max(12, (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) >> BUCKET_BITS)
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), (~learnt).alias("held"), F.col(text).alias("text"))
