@@ -1,15 +1,17 @@
 """Near copies by Jaccard similarity of word shingles: an exact join with several token orders.
 
 Two sets that are similar enough share a token among the first few of each, whichever order
-the tokens are put in. Sets that meet under the first order form groups; within a group a bit
-map bounds the difference of each pair, and pairs that remain must also meet under the other
-orders before their sets are compared. Only links that can join two components are compared.
+the tokens are put in. Sets that meet under the first order form groups; within a group bit
+maps bound the difference of each pair. Pairs that remain must also meet under all other orders;
+only then are their texts fetched and their sets compared. Only links that can join two
+components are compared.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,12 @@ PERCENT = 80
 #: Shingles in more than this share of all documents come last in every order. It steers the
 #: work only: any order gives the same links.
 FREQUENT_SHARE = 0.001
+#: Text bytes whose shingles a task builds at once; they take many times that room.
+CHUNK_BYTES = 256 << 10
 #: Text bytes over which a task counts shingles before it reports the frequent ones.
 STRETCH_BYTES = 8 << 20
-MAP_BITS = 1024
+#: Bits of a set's map. Larger sets fill it with noise, so theirs is finer.
+MAP_BITS, FINE_BITS = 1024, 4096
 #: Members of a group that one task compares with each other, or with as many others.
 BLOCK = 2048
 #: Odd factors; multiplying by one permutes the 64-bit shingle values into another order.
@@ -112,16 +117,29 @@ def _ordered(values: np.ndarray, frequent: np.ndarray, factor: int = 1) -> np.nd
     return values[np.lexsort((values * _U(factor), late))[:_prefix_size(len(values))]]
 
 
-def _bit_map(values: np.ndarray, bits: int = MAP_BITS) -> bytes:
+def _first_tokens(values: np.ndarray, frequent: np.ndarray) -> bytes:
+    """The first tokens of a set under each further order, by half of their value. All orders
+    have as many."""
+    return b"".join((_ordered(values, frequent, o) >> _U(32)).astype(np.uint32).tobytes() for o in ORDERS)
+
+
+def _meet(x: bytes, y: bytes) -> bool:
+    """Whether two sets share a first token under every further order, as similar sets do."""
+    x, y = (np.frombuffer(v, np.uint32).reshape(len(ORDERS), -1) for v in (x, y))
+    return all(np.isin(a, b).any() for a, b in zip(x, y))
+
+
+def _bit_map(values: np.ndarray, bits: int | None = None) -> bytes:
     """Parity of the number of tokens that fall on each bit. Two maps differ in no more bits
     than the sets have tokens that only one of them holds."""
+    bits = bits or (MAP_BITS if len(values) <= MAP_BITS else FINE_BITS)
     odd = np.bincount((values >> _U(40)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def _wide_map(values: np.ndarray) -> bytes | None:
-    """A map with about a bit per token, for sets that fill the usual one with noise."""
-    return _bit_map(values, min(1 << 24, 1 << (len(values) - 1).bit_length())) if len(values) > MAP_BITS else None
+    """A map with about a bit per token, for sets that fill even the finer one with noise."""
+    return _bit_map(values, min(1 << 24, 1 << (len(values) - 1).bit_length())) if len(values) > FINE_BITS else None
 
 
 def _map_distance(x: bytes, y: bytes) -> int:
@@ -145,7 +163,7 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches):
         sets, held = [], 0
         for b in batches:
-            for _, _, data, offsets in chunks(b.column(0)):
+            for _, _, data, offsets in chunks(b.column(0), CHUNK_BYTES):
                 sets += shingle_values(data, offsets)
                 held += len(data)
                 if held >= STRETCH_BYTES:
@@ -161,12 +179,13 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 def document_sets(docs: DataFrame, text: str, doc_id: str, frequent: np.ndarray) -> DataFrame:
     """``doc_id, text_key, n_shingles, set_id`` of every document, and for the first document of each set
-    in a task also ``prefix`` (first tokens), ``bits`` and ``wide`` (maps). Equal sets have equal ids."""
+    in a task also ``prefix`` (first tokens), ``later`` (those under further orders), ``bits`` and ``wide``
+    (maps). Equal sets have equal ids."""
     seen: set[int] = set()  # every task starts with its own empty copy
 
     def make(texts):
-        out = [[], [], [], [], []]
-        for _, _, data, offsets in chunks(texts):
+        out = [[], [], [], [], [], []]
+        for _, _, data, offsets in chunks(texts, CHUNK_BYTES):
             for values in shingle_values(data, offsets):
                 name = int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
                 new = len(values) > 0 and name not in seen
@@ -174,26 +193,41 @@ def document_sets(docs: DataFrame, text: str, doc_id: str, frequent: np.ndarray)
                 out[0].append(len(values))
                 out[1].append(name)
                 out[2].append(_ordered(values, frequent).view(np.int64) if new else None)
-                out[3].append(_bit_map(values) if new else None)
-                out[4].append(_wide_map(values) if new else None)
+                out[3].append(_first_tokens(values, frequent) if new else None)
+                out[4].append(_bit_map(values) if new else None)
+                out[5].append(_wide_map(values) if new else None)
         return out
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text"))
-    return add_columns(rows, "text", "n_shingles bigint, set_id bigint, prefix array<bigint>, bits binary, wide binary", make, ["doc_id", "text_key"])
-
-
-def _signs(maps: pa.ChunkedArray) -> np.ndarray:
-    """Bit maps as rows of 1 and -1."""
-    bits = np.unpackbits(np.frombuffer(b"".join(maps.to_pylist()), np.uint8)).reshape(len(maps), MAP_BITS)
-    return bits.astype(np.float32) * 2 - 1
-
-
-def _differences(signs: np.ndarray, n: np.ndarray, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bits in which the maps of two sets differ, tokens in which similar sets of their sizes
-    may, and whether sizes and maps allow a link."""
-    differ = (MAP_BITS - signs[rows] @ signs[others].T) / 2
-    allowed = (n[rows][:, None] + n[others]) * ((100 - PERCENT) / (100 + PERCENT)) + 1e-9
-    return differ, allowed, (np.abs(n[rows][:, None] - n[others]) <= allowed) & (differ <= allowed)
+    return add_columns(rows, "text", "n_shingles bigint, set_id bigint, prefix array<bigint>, later binary, bits binary, wide binary", make, ["doc_id", "text_key"])
+
+
+class _Maps:
+    """The bit maps of some sets, of sizes ``n``: as rows of 1 and -1, and the finer ones as they are."""
+
+    def __init__(self, maps: pa.ChunkedArray, n: np.ndarray):
+        self.n, self.large = n, n > MAP_BITS
+        self.fine, usual = np.zeros((int(self.large.sum()), FINE_BITS // 64), _U), np.zeros((len(n), MAP_BITS // 8), np.uint8)
+        self.place = np.cumsum(self.large) - 1
+        for i, x in enumerate(maps.to_pylist()):
+            x = np.frombuffer(x, np.uint8)
+            usual[i] = np.bitwise_xor.reduce(x.reshape(-1, MAP_BITS // 8), 0)
+            if self.large[i]:
+                self.fine[self.place[i]] = x.view(_U)
+        self.signs = np.unpackbits(usual, axis=1).astype(np.float32) * 2 - 1
+
+    def differences(self, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bits in which the usual maps of two sets differ, tokens in which similar sets of their
+        sizes may, and whether sizes and maps, the finer ones too, allow a link."""
+        differ = (MAP_BITS - self.signs[rows] @ self.signs[others].T) / 2
+        allowed = (self.n[rows][:, None] + self.n[others]) * ((100 - PERCENT) / (100 + PERCENT)) + 1e-9
+        possible = (np.abs(self.n[rows][:, None] - self.n[others]) <= allowed) & (differ <= allowed)
+        x, y = np.nonzero(possible & self.large[rows][:, None] & self.large[others])
+        for lo in range(0, len(x), 8192):
+            i, j = x[lo:lo + 8192], y[lo:lo + 8192]
+            finer = np.bitwise_count(self.fine[self.place[rows[i]]] ^ self.fine[self.place[others[j]]]).sum(1)
+            possible[i, j] = finer <= allowed[i, j]
+        return differ, allowed, possible
 
 
 def _compare(group: pa.Table) -> pa.Table:
@@ -203,7 +237,7 @@ def _compare(group: pa.Table) -> pa.Table:
     rows = {name: group.column(name).to_numpy(zero_copy_only=False) for name in ("set_id", "n", "component")}
     _, one = np.unique(rows["set_id"], return_index=True)
     ids, n, part = (rows[k][one] for k in ("set_id", "n", "component"))
-    signs = _signs(group.column("bits").take(pa.array(one)))
+    maps = _Maps(group.column("bits").take(pa.array(one)), n)
     a, b, sure = [], [], []
     _, part = np.unique(part, return_inverse=True)
     joined = part.copy()
@@ -211,7 +245,7 @@ def _compare(group: pa.Table) -> pa.Table:
     doubtful = []
     for lo in range(0, len(ids), 512):
         rows = everyone[lo:lo + 512]
-        differ, allowed, possible = _differences(signs, n, rows, everyone)
+        differ, allowed, possible = maps.differences(rows, everyone)
         guess = -MAP_BITS / 2 * np.log(np.maximum(1 - 2 * differ / MAP_BITS, 1e-3))
         likely = (guess <= 0.95 * allowed) & (differ <= 0.44 * MAP_BITS)
         possible &= part[rows][:, None] != part
@@ -237,13 +271,13 @@ def _compare_blocks(unit: pa.Table) -> pa.Table:
     """All pairs that the bit maps allow between different components: of a block's sets with
     those of the ``second`` block, or with each other where there is none."""
     ids, n, part, second = (unit.column(k).to_numpy(zero_copy_only=False) for k in ("set_id", "n", "component", "second"))
-    signs, a, b = _signs(unit.column("bits")), [], []
+    maps, a, b = _Maps(unit.column("bits"), n), [], []
     left, right = np.flatnonzero(~second), np.flatnonzero(second)
     alone = not len(right)
     right = left if alone else right
     for lo in range(0, len(left), 512):
         rows = left[lo:lo + 512]
-        possible = _differences(signs, n, rows, right)[2] & (part[rows][:, None] != part[right])
+        possible = maps.differences(rows, right)[2] & (part[rows][:, None] != part[right])
         if alone:
             possible &= rows[:, None] < right
         i, j = np.nonzero(possible)
@@ -253,9 +287,8 @@ def _compare_blocks(unit: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b, "sure": np.zeros(len(a), bool)})
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Add ``linked`` to pairs ``a, b, sure``: they meet under every order, and enough of their
-    tokens are shared.
+def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``linked`` to pairs ``a, b, sure``: enough of their tokens are shared.
 
     The texts travel, not their token sets, which are several times larger: that of ``a`` goes
     to ``b``, where both sets are built."""
@@ -267,12 +300,10 @@ def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame, frequent: np
     def run(batches):
         for batch in batches:
             linked = []
-            for lo, hi, data, offsets in chunks(batch.column(3)):
-                others = (v for _, _, *part in chunks(batch.column(4)[lo:hi]) for v in shingle_values(*part))
+            for lo, hi, data, offsets in chunks(batch.column(3), CHUNK_BYTES):
+                others = (v for _, _, *part in chunks(batch.column(4)[lo:hi], CHUNK_BYTES) for v in shingle_values(*part))
                 for x, y in zip(shingle_values(data, offsets), others):
-                    shared = 0
-                    if all(len(np.intersect1d(_ordered(x, frequent, o), _ordered(y, frequent, o), True)) for o in ORDERS):
-                        shared = len(np.intersect1d(x, y, True))
+                    shared = len(np.intersect1d(x, y, True))
                     linked.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(linked, pa.bool_())], names=["a", "b", "sure", "linked"])
 
@@ -281,15 +312,25 @@ def _verify(pairs: DataFrame, texts: DataFrame, members: DataFrame, frequent: np
 
 
 def _possible(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``possible`` to pairs: false where the wide maps of two large sets rule a link out."""
+    """Add ``possible`` to pairs: false where the wide maps of two large sets rule a link out, or
+    where they share no first token under one of the further orders."""
+    def maps(x, y, n):
+        return x is None or y is None or _map_distance(x, y) * (100 + PERCENT) <= (100 - PERCENT) * n
+
+    near = saved(_judged(pairs, members, "wide", maps), "shingle-pairs")
+    met = _judged(near.where("possible").drop("possible"), members, "later", lambda x, y, n: _meet(x, y))
+    return near.where("NOT possible").union(met)
+
+
+def _judged(pairs: DataFrame, members: DataFrame, column: str, allowed: Callable[[bytes, bytes, int], bool]) -> DataFrame:
+    """Add ``possible`` to pairs, from one column of both sets and the sum of their sizes."""
     def run(batches):
         for batch in batches:
-            keep = [x is None or y is None or _map_distance(x, y) * (100 + PERCENT) <= (100 - PERCENT) * n
-                    for x, y, n in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)))]
+            keep = [allowed(*row) for row in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(keep, pa.bool_())], names=["a", "b", "sure", "possible"])
 
-    x = members.select(F.col("set_id").alias("a"), F.col("wide").alias("x"), F.col("n").alias("n_a"))
-    y = members.select(F.col("set_id").alias("b"), F.col("wide").alias("y"), F.col("n").alias("n_b"))
+    x = members.select(F.col("set_id").alias("a"), F.col(column).alias("x"), F.col("n").alias("n_a"))
+    y = members.select(F.col("set_id").alias("b"), F.col(column).alias("y"), F.col("n").alias("n_b"))
     both = pairs.join(x, "a").join(y, "b").select("a", "b", "sure", "x", "y", (F.col("n_a") + F.col("n_b")).alias("n"))
     return both.mapInArrow(run, "a bigint, b bigint, sure boolean, possible boolean")
 
@@ -308,16 +349,26 @@ def _texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
              .agg(F.bit_or(bit).alias("marks")))
     rows = texts.withColumn("text_key", F.xxhash64("text")).withColumn("spot", spot())
     rows = rows.join(F.broadcast(marks), F.shiftright("spot", 6) == F.col("at")).where(F.col("marks").bitwiseAND(bit) != 0)
-    return rows.select("doc_id", "text_key", "text").join(wanted, ["doc_id", "text_key"])
+    # An id may be null, and may belong to several texts.
+    rows = rows.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "text")
+    return rows.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))).drop("id", "key")
 
 
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Groups of near copies: ``doc_id, n_shingles, component_id`` for every document.
 
     Documents are linked when their sets of five-word shingles have a Jaccard similarity of 0.8
-    or more; a component is named by the smallest ``doc_id`` in it. Null texts and texts without
-    words have no shingles and are linked with nothing. Repeated rows stay. Shingles and sets
-    are compared by 64-bit values."""
+    or more; a component is named by the smallest ``doc_id`` in it, null only if all are. Null texts
+    and texts without words have no shingles and are linked with nothing. Repeated rows stay.
+    Shingles and sets are compared by 64-bit values."""
+    known = _components(docs, text, doc_id)
+    names = known.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (known.join(names, "component", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def _components(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component`` of every document; those without words have none."""
     frequent = frequent_shingles(docs, text)
     sets = saved(document_sets(docs, text, doc_id, frequent), "shingle-sets")
     first = sets.where("prefix IS NOT NULL")
@@ -334,7 +385,7 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
            .withColumn("group", F.bit_xor(F.xxhash64("set_id", "early")).over(same)).where("low <> high AND any_early"))
     groups = saved(met.select(F.xxhash64("low", "high", "members", "group").alias("group"), "members", "set_id", "early").distinct(),
                    "shingle-groups")
-    one = F.struct("doc_id", "text_key", F.col("n_shingles").alias("n"), "bits", "wide")
+    one = F.struct("doc_id", "text_key", F.col("n_shingles").alias("n"), "later", "bits", "wide")
     members = saved(first.join(groups.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min(one).alias("m")).select("set_id", "m.*"), "shingle-members")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -343,27 +394,23 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     # ones. Where a certain link fails, it may have hidden others, so those groups are compared
     # in full; so are groups of several blocks, for members outside the largest component.
     parts = members.select("set_id", F.col("set_id").alias("component"))
-    rows = groups.join(members.drop("doc_id", "text_key", "wide"), "set_id")
-    checked, parts = _link(_candidates(rows.join(parts, "set_id")), None, members, texts, frequent)
+    rows = groups.join(members.drop("doc_id", "text_key", "later", "wide"), "set_id")
+    checked, parts = _link(_candidates(rows.join(parts, "set_id")), None, members, texts)
     failed = checked.where("sure AND NOT linked").select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     again = saved(groups.join(failed, "set_id", "left_semi").select("group")
                   .union(groups.where(F.col("members") > BLOCK).select("group")).distinct(), "shingle-again")
     if not again.isEmpty():
         rows = rows.join(again, "group", "left_semi").join(parts, "set_id")
-        parts = _link(_all_candidates(rows), checked, members, texts, frequent)[1]
+        parts = _link(_all_candidates(rows), checked, members, texts)[1]
 
-    known = sets.select("doc_id", "n_shingles", "set_id").join(parts, "set_id", "left")
-    known = known.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
-    names = known.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (known.join(names, "component", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    known = sets.select("doc_id", "text_key", "n_shingles", "set_id").join(parts, "set_id", "left")
+    return known.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component"))
 
 
-def _link(pairs: DataFrame, before: DataFrame | None, members: DataFrame, texts: DataFrame,
-          frequent: np.ndarray) -> tuple[DataFrame, DataFrame]:
+def _link(pairs: DataFrame, before: DataFrame | None, members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Verify pairs and join components: all pairs verified so far, the components.
 
-    Pairs verified ``before`` are not looked at again. Sure pairs that the wide maps rule out
+    Pairs verified ``before`` are not looked at again. Sure pairs that are ruled out without their texts
     count as verified without a link, since they may have hidden others. One pair of each set comes first, that
     with the smallest other set. Of the rest only pairs between different components are left
     to verify, so few whole texts are moved."""
@@ -375,13 +422,13 @@ def _link(pairs: DataFrame, before: DataFrame | None, members: DataFrame, texts:
     pairs = pairs.where("possible").drop("possible")
     best = pairs.groupBy("a").agg(F.min(F.struct((~F.col("sure")).alias("doubtful"), "b")).alias("m"))
     best = best.select("a", F.col("m.b").alias("b"), (~F.col("m.doubtful")).alias("sure"))
-    first = _verify(best, texts, members, frequent)
+    first = _verify(best, texts, members)
     checked = first if before is None else before.union(first)
     parts = _parts(members, checked.where("linked").select("a", "b"))
     x = parts.select(F.col("set_id").alias("a"), F.col("component").alias("of_a"))
     y = parts.select(F.col("set_id").alias("b"), F.col("component").alias("of_b"))
     rest = pairs.join(x, "a").join(y, "b").where("of_a <> of_b").select("a", "b", "sure")
-    rest = _verify(rest.join(first.select("a", "b"), ["a", "b"], "left_anti"), texts, members, frequent)
+    rest = _verify(rest.join(first.select("a", "b"), ["a", "b"], "left_anti"), texts, members)
     checked = checked.union(rest).union(wrong)
     return checked, _parts(members, checked.where("linked").select("a", "b"))
 
@@ -438,8 +485,18 @@ def _block_pairs(rows: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Keep one document, that with the smallest id, of every group of near copies.
-
-    Rows with a null id are kept."""
-    copies = saved(near_copies(docs, text, doc_id).where("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies.withColumnRenamed("doc_id", "copy_of_other"), F.col(doc_id) == F.col("copy_of_other"), "left_anti")
+    """Keep one row of every group of near copies: that with the smallest id, null ids last.
+
+    Rows are told apart by id and text, so a text that shares its id with a copy stays. Of equal
+    ids and texts one row stays. Rows without words are no copies and all stay."""
+    known = saved(_components(docs, text, doc_id).where("component IS NOT NULL").groupBy("component", "doc_id", "text_key")
+                  .agg(F.count("*").alias("n")), "near-copies")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    kept = known.groupBy("component").agg(F.min(row).alias("kept"))
+    known = known.join(kept, "component").select(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key"), "n", (row == F.col("kept")).alias("stays"))
+    same = F.col(doc_id).eqNullSafe(F.col("copy_id")) & (F.xxhash64(F.col(text)) == F.col("copy_key"))
+    repeated = saved(known.where("stays AND n > 1"), "repeated-rows")
+    single = docs.join(saved(known.where("NOT stays OR n > 1"), "left-out-rows"), same, "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))
