@@ -6,12 +6,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Text bytes handled at once inside a task. A single longer text is handled alone.
 CHUNK_BYTES = 2 << 20
+#: Rows are sent to Python in batches that end once they hold this much.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send whole texts to Python in batches of bounded size.
+
+    The default counts rows, so a batch of long texts takes hundreds of megabytes, in the
+    executor and in Python. A bound set by the user stays."""
+    name, unset = "spark.sql.execution.arrow.maxBytesPerBatch", "1g"
+    if spark.conf.get(name, unset) == unset:
+        spark.conf.set(name, str(BATCH_BYTES))
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -49,6 +61,7 @@ def add_columns(docs: DataFrame, text: str, fields: str,
     ``make`` takes the texts of one Arrow batch and returns one array or list per field of the
     DDL string ``fields``. Input columns named like a new field are replaced; columns not in
     ``keep`` are dropped before any row reaches Python."""
+    bound_batches(docs.sparkSession)
     new = T.StructType.fromDDL(fields)
     kept = [c for c in keep if c not in new.names]
     schema = T.StructType([docs.schema[c] for c in kept] + new.fields)

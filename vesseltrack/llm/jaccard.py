@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from vesseltrack.llm.batches import add_columns, chunks
+from vesseltrack.llm.batches import add_columns, bound_batches, chunks
 from vesseltrack.llm.components import components
 from vesseltrack.llm.tables import saved
 
@@ -153,6 +153,7 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
     Each task reports those frequent in a stretch of its own texts. There can't be more than
     the mean number of shingles divided by that share."""
+    bound_batches(docs.sparkSession)
     least = max(2, int(docs.count() * FREQUENT_SHARE))
 
     def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:

@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesseltrack.llm.batches import chunks
+from vesseltrack.llm.batches import bound_batches, chunks
 from vesseltrack.llm.bpe import SPLIT_PATTERN, read_ranks
 from vesseltrack.llm.jaccard import word_values
 from vesseltrack.llm.tables import saved
@@ -319,6 +319,7 @@ def score_documents(docs: DataFrame, training: str, text: str = "text", doc_id:
     Each stretch of documents sends every word once, with its count, to the bucket of its value.
     There a task adds up the counts and answers with the totals, from which the stretch's own
     documents are scored. So a frequent word takes no more room than others."""
+    bound_batches(docs.sparkSession)
     ranks = read_ranks(ranks_path)
     learnt = F.coalesce(F.expr(training), F.lit(False))
     model = learn_model(docs.where(learnt), text, doc_id, ranks, passes)
