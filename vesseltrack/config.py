@@ -10,6 +10,8 @@ MINUTE_MS = 60_000
 # Session gaps: long gap for trajectory annotation, short gap for the stop-alert job.
 ANNOTATION_GAP_MS = 135 * MINUTE_MS
 ALERT_GAP_MS = 2 * MINUTE_MS
+# How far a report may lag behind the latest arrival before a stream publishes what follows it.
+LATENESS_MS = 6 * 60 * MINUTE_MS
 # Time limit of the long-term-stop pattern.
 STOP_WITHIN_MS = 20_000
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Exact decimal wide enough for 20 integer digits with 18 fraction digits.
 EPOCH_DECIMAL = "decimal(38,18)"
-# Millisecond range that a Spark timestamp (microseconds in 64 bits) can hold.
-MAX_TIMESTAMP_MS = 9_223_372_036_854_775
+# First and last millisecond of the years 0001 to 9999, the range of a timestamp.
+FIRST_TIMESTAMP_MS, LAST_TIMESTAMP_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def to_decimal(text: Column) -> Column:
@@ -46,8 +46,8 @@ def explicit_millis(dec: Column, unit: str) -> Column:
 
 
 def to_timestamp(ts_ms: Column) -> Column:
-    """Timestamp of epoch milliseconds, NULL where a timestamp cannot hold them."""
-    return F.when(ts_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ts_ms))
+    """Timestamp of epoch milliseconds, NULL outside the years 0001 to 9999."""
+    return F.when(ts_ms.between(FIRST_TIMESTAMP_MS, LAST_TIMESTAMP_MS), F.timestamp_millis(ts_ms))
 
 
 def elapsed_ms(earlier: Column, later: Column) -> Column:

@@ -12,6 +12,8 @@ predecessors computes everything without recursion.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,11 @@ def _leg(a: Column, b: Column, radius: float) -> tuple[Column, Column, Column]:
 
 
 def annotate(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
-             th: Thresholds = Thresholds(), keep_internal: bool = False) -> DataFrame:
+             th: Thresholds = Thresholds(), keep_internal: bool = False,
+             keep: Sequence[str] = ()) -> DataFrame:
     """Annotated points: reports with ``_vbucket`` in, one row per report out with the columns
-    of ``ANNOTATED_COLUMNS`` plus ``speed_delta_kmh`` and ``bearing_delta_deg``."""
+    of ``ANNOTATED_COLUMNS`` plus ``speed_delta_kmh`` and ``bearing_delta_deg``. ``keep`` names
+    further columns, of the reports or of :func:`session_frame`, to carry along."""
     x = session_frame(reports, gap_ms, extra_back=2)
     me = F.struct("ts_ms", "lat", "lon")
     p1, p2 = F.col("_s_prev1"), F.col("_s_prev2")
@@ -79,7 +83,7 @@ def annotate(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
     cols = ANNOTATED_COLUMNS + ["speed_delta_kmh", "bearing_delta_deg"]
     if keep_internal and "_vbucket" in x.columns:
         cols = cols + ["_vbucket"]
-    return x.select(*cols)
+    return x.select(*cols, *keep)
 
 
 def drop_noise(annotated: DataFrame) -> DataFrame:
