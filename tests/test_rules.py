@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from vesseltrack.operators import patterns as P
 from vesseltrack.operators.movement import annotate, drop_noise
 from vesseltrack.operators.parse import parse_reports, rejected_lines
 from vesseltrack.operators.repeats import drop_consecutive_repeats
+from vesseltrack.operators.sessions import plan_vessel_buckets, with_vessel_buckets
 from vesseltrack.plans import incremental
 from vesseltrack.plans.common import feed_reports
 from vesseltrack.schemas import FEED_SCHEMA, LANDING_SCHEMA
@@ -187,6 +189,21 @@ def test_hot_vessel_split_matches_plain_windows(spark, small_dir, layout):
     assert not C.diff(clean_plain, clean_split)
 
 
+def test_slices_of_a_busy_vessel_hold_alike_many_reports(spark):
+    rng = random.Random(3)
+    # Most reports lie within a minute; broken clocks send a few from all over time.
+    times = [10**12 + rng.randrange(60_000) for _ in range(3000)] + [rng.randrange(10**15) for _ in range(200)] + [0] * 20
+    rows = [("busy", t, i) for i, t in enumerate(times)] + [("calm", t, i) for i, t in enumerate(times[:90])]
+    reports = spark.createDataFrame(rows, "mmsi string, ts_ms long, seq long")
+    layout = Layout(hot_key_rows=400)
+    split = with_vessel_buckets(reports, plan_vessel_buckets(spark, reports, layout))
+    sizes = {(r.mmsi, r["_vbucket"]): r["count"] for r in split.groupBy("mmsi", "_vbucket").count().collect()}
+    assert sizes.pop(("calm", 0)) == 90
+    assert len(sizes) > 25 and max(sizes.values()) <= layout.hot_key_rows / 2
+    order = [r["_vbucket"] for r in split.where("mmsi = 'busy'").orderBy("ts_ms").collect()]
+    assert order == sorted(order)
+
+
 def test_landed_line_endings(spark):
     bodies = {"/a.csv": "x\ny\r\nz\rw\n", "/b.csv": "", "/c.csv": "\n", "/d.csv": "p\n\nq",
               "/e.csv": "﻿h\r\n"}

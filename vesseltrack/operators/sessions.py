@@ -32,6 +32,7 @@ class BucketPlan:
 
     mode: str
     table: DataFrame | None = None
+    steps: int = 0  # of the binary search for a report's slice
 
 
 def plan_vessel_buckets(spark, reports: DataFrame, layout: Layout = Layout(),
@@ -42,8 +43,9 @@ def plan_vessel_buckets(spark, reports: DataFrame, layout: Layout = Layout(),
     counts bound the real ones from above) are counted per vessel with partial aggregation, and
     at most ``max_hot_keys + 1`` hot ids reach the driver. Only when there are hot vessels is a
     second job run: the hot list is broadcast (its size is bounded by that limit) and each hot
-    vessel is cut into pieces of about a quarter of ``hot_key_rows`` reports between its 1st
-    and 99th time percentiles (faulty clocks far outside land in the two end slices).
+    vessel is cut at time quantiles from a sketch, into slices of about a quarter of
+    ``hot_key_rows`` reports each, wherever its reports lie in time. The number of slices of all
+    vessels together is bounded by the number of reports over that size.
     """
     counted = ids if ids is not None else reports
     hot = (counted.groupBy(VESSEL).agg(F.count(F.lit(1)).alias("_n"))
@@ -54,21 +56,20 @@ def plan_vessel_buckets(spark, reports: DataFrame, layout: Layout = Layout(),
     if len(hot) > layout.max_hot_keys:
         return BucketPlan("uniform")
     hot_df = spark.createDataFrame([(r[VESSEL],) for r in hot], "mmsi string")
-    stats = (reports.join(F.broadcast(hot_df), VESSEL)
-             .groupBy(VESSEL)
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(time_col, [0.01, 0.99], 1000).alias("_q"))
-             .collect())
-    rows = []
-    for r in stats:
-        pieces = max(1, -(-PIECES_PER_HOT_SHARE * r["_n"] // layout.hot_key_rows))
-        lo, hi = int(r["_q"][0]), int(r["_q"][1])
-        width = min(max(1, -(-(hi - lo + 1) // pieces)), (1 << 63) - 1)
-        rows.append((r[VESSEL], lo, width, pieces))
-    if not rows:
+    pieces = F.ceil(F.lit(PIECES_PER_HOT_SHARE) * F.col("_n") / F.lit(layout.hot_key_rows)).cast("int")
+    most = -(-PIECES_PER_HOT_SHARE * max(r["_n"] for r in hot) // layout.hot_key_rows)
+    quantiles = F.percentile_approx(time_col, [k / most for k in range(1, most)], max(1000, 20 * most))
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(pieces - 1, F.lit(1))),
+                      lambda k: F.element_at("_q", F.ceil(k * F.lit(most) / pieces).cast("int")))
+    found = (reports.join(F.broadcast(hot_df), VESSEL)
+             .groupBy(VESSEL).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_q")).where(pieces > 1)
+             .select(VESSEL, F.array_sort(F.array_distinct(cut)).alias("_cuts")).collect())
+    if not found:
         return BucketPlan("none")
-    table = spark.createDataFrame(rows, "mmsi string, _lo bigint, _width bigint, _pieces bigint")
-    return BucketPlan("hot", table)
+    # Filled up to one less than a power of two, for a binary search.
+    steps = max(len(r["_cuts"]) for r in found).bit_length()
+    rows = [(r[VESSEL], r["_cuts"] + [(1 << 63) - 1] * ((1 << steps) - 1 - len(r["_cuts"]))) for r in found]
+    return BucketPlan("hot", spark.createDataFrame(rows, "mmsi string, _cuts array<bigint>"), steps)
 
 
 def with_vessel_buckets(reports: DataFrame, plan: BucketPlan = BucketPlan("none"),
@@ -83,10 +84,9 @@ def with_vessel_buckets(reports: DataFrame, plan: BucketPlan = BucketPlan("none"
         return reports.withColumn(
             out, F.floor(F.col(time_col) / F.lit(layout.fallback_bucket_ms)).cast("bigint"))
     x = reports.join(F.broadcast(plan.table), on=VESSEL, how="left")
-    slice_ = F.floor((F.col(time_col).cast("double") - F.col("_lo")) / F.col("_width"))
-    bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.least(F.greatest(slice_, F.lit(-1)), F.col("_pieces")))
-    return x.withColumn(out, bucket.cast("bigint")).drop("_lo", "_width", "_pieces")
+    at = F.aggregate(F.array(*[F.lit(1 << k) for k in reversed(range(plan.steps))]), F.lit(0),
+                     lambda at, step: F.when(F.element_at("_cuts", at + step) <= F.col(time_col), at + step).otherwise(at))
+    return x.withColumn(out, F.coalesce(at, F.lit(0)).cast("bigint")).drop("_cuts")
 
 
 def bucket_of(reports: DataFrame, name: str = BUCKET) -> str | None:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesseltrack.config import ALERT_GAP_MS, ANNOTATION_GAP_MS, Layout, Thresholds
+from vesseltrack.config import ALERT_GAP_MS, ANNOTATION_GAP_MS, MINUTE_MS, Layout, Thresholds
 from vesseltrack.functions.epoch import elapsed_ms, to_timestamp
+from vesseltrack.operators import maps
 from vesseltrack.operators import patterns as P
 from vesseltrack.operators import summaries as S
+from vesseltrack.operators.feed_checks import valid_positions
 from vesseltrack.operators.sessions import session_frame
 from vesseltrack.plans.common import annotated_feed, clean_feed, feed_reports
 from vesseltrack.schemas import LEG_COLUMNS, SESSION_COLUMNS
@@ -154,3 +156,13 @@ def pause_onsets(spark: SparkSession, base_dir: str) -> DataFrame:
 def pause_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maximal runs of paused clean points per 135-minute session."""
     return P.pause_episodes(clean_feed(spark, base_dir, keep_extra=True))
+
+
+def positions_every_10_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vessel's track on one common clock: interpolated positions each 10 minutes."""
+    return maps.positions_at_instants(valid_positions(clean_feed(spark, base_dir, keep_extra=True)), 10 * MINUTE_MS)
+
+
+def daily_traffic_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean points, vessels and pauses per day and quarter-degree cell."""
+    return maps.traffic_map(valid_positions(clean_feed(spark, base_dir)), 0.25)
