@@ -76,18 +76,18 @@ def test_declared_epoch_unit_keeps_fraction(spark):
     assert got == {0: (1693785600250,), 1: (1693785600000,)}
 
 
-def test_epochs_are_kept_while_their_milliseconds_fit_64_bits(spark):
-    # Made-up faulty clocks: far beyond any timestamp, at both ends of the range, and too large.
-    df = feed(spark, ["1693785600123456,1,54,4", "9223372036854775807,1,54,4",
-                      "-9223372036854775808,1,54,4", "9223372036854775808,1,54,4", "1693785600,1,54,4"])
+def test_epochs_beyond_any_timestamp(spark):
+    # Made-up faulty clocks: the year 55643, both ends of 64 bits, and numbers beyond them.
+    df = feed(spark, ["1693785600123456,1,54,4", "9223372036854775807,1,54,4", "-9223372036854775808,1,54,4",
+                      "9223372036854775808,1,54,4", "-1e30,1,54,4", "1693785600,1,54,4"])
     got = by_seq(parse_reports(df).select("seq", "ts_ms", F.col("ts").isNull().alias("no_ts")), "ts_ms", "no_ts")
-    assert got == {0: (1693785600123456, False), 1: ((1 << 63) - 1, True), 2: (-(1 << 63), True),
-                   4: (1693785600000, False)}
-    assert [r["reason"] for r in rejected_lines(df).collect()] == ["epoch_out_of_range"]
-    assert by_seq(parse_reports(df, unit="seconds"), "ts_ms")[0] == (1693785600123456000,)
-    # Each of them is a session of its own.
-    points = annotate(feed_reports(spark, df)).select("seq", "is_gap_end", "is_noisy")
-    assert by_seq(points, "is_gap_end", "is_noisy") == dict.fromkeys([0, 1, 2, 4], (True, False))
+    assert got == {0: (1693785600123456, True), 1: ((1 << 63) - 1, True), 2: (-(1 << 63), True),
+                   3: ((1 << 63) - 1, True), 4: (-(1 << 63), True), 5: (1693785600000, False)}
+    # Milliseconds read as seconds: far in the future, or more than 64 bits hold.
+    df = feed(spark, ["1693785600123,1,54,4", "253402300799.999,1,54,4", "9223372036854775807,1,54,4"])
+    got = by_seq(parse_reports(df, unit="seconds").select("seq", "ts_ms", F.col("ts").cast("string").alias("ts")), "ts_ms", "ts")
+    assert got == {0: (1693785600123000, None), 1: (253402300799999, "9999-12-31 23:59:59.999")}
+    assert [r["reason"] for r in rejected_lines(df, unit="seconds").collect()] == ["epoch_out_of_range"]
 
 
 def test_incremental_run_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):

@@ -25,6 +25,13 @@ def truncated_integer(dec: Column) -> Column:
     return dec.try_cast("bigint")
 
 
+def nearest_integer(text: Column) -> Column:
+    """Decimal text truncated toward zero, or the nearest 64-bit integer where it is beyond them."""
+    near = text.try_cast("double")
+    return F.coalesce(truncated_integer(to_decimal(text)),
+                      F.when(near >= 2.0 ** 63, (1 << 63) - 1).when(near <= -(2.0 ** 63), -(1 << 63)).otherwise(near.try_cast("bigint")))
+
+
 def guessed_millis(n: Column) -> Column:
     """Classic unit rule: an integer that prints as exactly 10 characters is seconds, anything
     else (13-digit milliseconds, faulty 9-digit clocks) is taken as milliseconds."""

@@ -46,11 +46,10 @@ def parse_lines(df: DataFrame, line_col: str = "line", unit: str | None = None)
     line = F.col(line_col)
     fields = comma_fields(line)
     x = df.withColumns({f"_f{i}": trim_control(field(fields, i)) for i in (1, 2, 3, 4)})
-    dec = E.to_decimal(F.col("_f1"))
     if unit is None:
-        ts_ms = E.guessed_millis(E.truncated_integer(dec))
+        ts_ms = E.guessed_millis(E.nearest_integer(F.col("_f1")))
     else:
-        ts_ms = E.explicit_millis(dec, unit)
+        ts_ms = E.explicit_millis(E.to_decimal(F.col("_f1")), unit)
     x = x.withColumns({
         "_shape": F.coalesce(line.rlike(LINE_PATTERN), F.lit(False)),
         "_ts": ts_ms,
