@@ -27,6 +27,12 @@ def initial_bearing_deg(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
     return F.when(b < 0, b + 360).otherwise(b)
 
 
+def degrees_east(lon1: Column, lon2: Column) -> Column:
+    """Degrees from one longitude to another the short way round, eastward if both ways are equal."""
+    east = lon2 - lon1
+    return F.when(east > 180, east - 360).when(east <= -180, east + 360).otherwise(east)
+
+
 def leg_speed_kmh(distance_m: Column, dt_ms: Column) -> Column:
     """Speed over a leg in km/h with whole seconds (truncated). On zero seconds the result
     follows IEEE division: NaN when the vessel did not move, +Infinity when it did; a NaN

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vesseltrack.functions.geo import degrees_east
 from vesseltrack.functions.timeutil import utc_day
 from vesseltrack.operators.neighbours import with_neighbours
 from vesseltrack.operators.sessions import ORDER, VESSEL, bucket_of
@@ -27,8 +28,7 @@ def positions_at_instants(clean: DataFrame, every_ms: int) -> DataFrame:
     x = x.withColumn("_first", first).withColumn("_end", end).where(F.col("_first") < F.col("_end")).withColumn("_count", count)
     x = x.withColumn("_t", F.explode(F.sequence(F.col("_first"), F.col("_first") + (F.col("_count") - 1) * every_ms, F.lit(every_ms).cast("bigint"))))
     share = F.coalesce((F.col("_t") - start) / (F.col("_q.ts_ms") - start), F.lit(0.0))
-    east = F.col("_q.lon") - F.col("lon")
-    east = F.when(east > 180, east - 360).when(east <= -180, east + 360).otherwise(east)
+    east = degrees_east(F.col("lon"), F.col("_q.lon"))
     lon = F.when(F.col("_t") == start, F.col("lon")).otherwise(F.col("lon") + share * east)
     lat = F.when(F.col("_t") == start, F.col("lat")).otherwise(F.col("lat") + share * (F.col("_q.lat") - F.col("lat")))
     return x.select(VESSEL, "session_start", F.timestamp_millis("_t").alias("t"), lat.alias("lat"),

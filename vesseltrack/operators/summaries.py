@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vesseltrack.functions.geo import degrees_east, haversine_m
 from vesseltrack.functions.timeutil import utc_day
+from vesseltrack.operators.neighbours import fill_forward
+from vesseltrack.operators.sessions import ORDER, VESSEL, bucket_of
 from vesseltrack.schemas import FLAG_COLUMNS
 
 SESSION_KEY = ["mmsi", "session_start"]
@@ -33,6 +36,35 @@ def critical_points(clean: DataFrame) -> DataFrame:
                     *FLAG_COLUMNS))
 
 
+def synopsis_error(clean: DataFrame) -> DataFrame:
+    """How far tracks redrawn from their critical points alone lie from the real ones:
+    ``mmsi, n_points, n_kept, rms_error_m, max_error_m``.
+
+    A dropped point is redrawn on the straight way in time between the nearest kept points of
+    its session, or at the only one if the session has none on one side. Points need valid
+    positions; those of sessions without a kept point are left out."""
+    bucket = bucket_of(clean)
+    kept = F.when(any_event(), F.struct("session_start", "ts_ms", "lat", "lon"))
+    x = fill_forward(clean, [VESSEL], bucket, ORDER, kept, "_before")
+    # Seen from the end: inverted bits turn the order round without overflow.
+    turned = [f"_{c}" for c in ORDER]
+    x = x.select("*", *[F.bitwise_not(c).alias(t) for c, t in zip(ORDER, turned)],
+                 *([F.bitwise_not(bucket).alias("_turned_bucket")] if bucket else []))
+    x = fill_forward(x, [VESSEL], "_turned_bucket" if bucket else None, turned, kept, "_after")
+    a, b = (F.when(F.col(c)["session_start"].eqNullSafe(F.col("session_start")), F.col(c)) for c in ("_before", "_after"))
+    x = x.withColumn("_a", F.coalesce(a, b)).withColumn("_b", F.coalesce(b, a)).where("_a IS NOT NULL")
+    a, b = F.col("_a"), F.col("_b")
+    start = a["ts_ms"].cast("double")
+    span = b["ts_ms"].cast("double") - start
+    share = F.when(span > 0, (F.col("ts_ms").cast("double") - start) / span).otherwise(F.lit(0.0))
+    away = haversine_m(F.col("lat"), F.col("lon"), a["lat"] + share * (b["lat"] - a["lat"]),
+                       a["lon"] + share * degrees_east(a["lon"], b["lon"]))
+    error = F.when(any_event(), F.lit(0.0)).otherwise(away)
+    return (x.select(VESSEL, any_event().alias("_kept"), error.alias("_m")).groupBy(VESSEL)
+            .agg(F.count(F.lit(1)).alias("n_points"), _n(F.col("_kept")).alias("n_kept"),
+                 F.sqrt(F.avg(F.col("_m") * F.col("_m"))).alias("rms_error_m"), F.max("_m").alias("max_error_m")))
+
+
 def session_report_counts(points: DataFrame) -> DataFrame:
     """Reports per session: ``mmsi, session_start, n_reports``."""
     return points.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("n_reports"))

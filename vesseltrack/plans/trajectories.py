@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from vesseltrack.config import ALERT_GAP_MS, ANNOTATION_GAP_MS, MINUTE_MS, Layout, Thresholds
 from vesseltrack.functions.epoch import elapsed_ms, to_timestamp
-from vesseltrack.operators import maps
+from vesseltrack.operators import maps, places
 from vesseltrack.operators import patterns as P
 from vesseltrack.operators import summaries as S
 from vesseltrack.operators.feed_checks import valid_positions
 from vesseltrack.operators.sessions import session_frame
 from vesseltrack.plans.common import annotated_feed, clean_feed, feed_reports
 from vesseltrack.schemas import LEG_COLUMNS, SESSION_COLUMNS
+from vesseltrack.session import stored
 from vesseltrack.sources.tables import read_feed
 
 
@@ -166,3 +167,18 @@ def positions_every_10_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_traffic_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean points, vessels and pauses per day and quarter-degree cell."""
     return maps.traffic_map(valid_positions(clean_feed(spark, base_dir)), 0.25)
+
+
+def synopsis_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vessel: how well its critical points alone redraw its track."""
+    return S.synopsis_error(valid_positions(clean_feed(spark, base_dir, keep_extra=True)))
+
+
+def stop_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ports and anchorages in use: stops of all vessels, grouped where they lie within 200 m."""
+    return places.stop_areas(places.with_areas(stored(pause_episodes(spark, base_dir), "stops")))
+
+
+def voyages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Voyages of every vessel from one stop area to the next, with the distance sailed."""
+    return places.voyages(stored(P.stops_with_distances(clean_feed(spark, base_dir, keep_extra=True)), "stops"))
