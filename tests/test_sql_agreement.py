@@ -53,6 +53,7 @@ PLANS = {
     "duplicate_landed_files": landing.duplicate_landed_files,
     "rejected_file_lines": landing.rejected_file_lines,
     "annotate_landed_files": landing.annotate_landed_files,
+    "replay_files_in_time_order": landing.replay_files_in_time_order,
     "ingest_landed_files_stream": streams.ingest_landed_files_stream,
     "sensor_feed_monitor": streams.sensor_feed_monitor,
     "drop_consecutive_repeats_stream": streams.drop_consecutive_repeats_stream,
@@ -81,7 +82,8 @@ def test_small_scale(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["parse_reports", "rejected_lines", "drop_consecutive_repeats",
                                   "annotated_points", "long_term_stop_alerts_as_run",
                                   "last_known_positions", "read_landed_files",
-                                  "annotate_landed_files", "duplicate_landed_files"])
+                                  "annotate_landed_files", "duplicate_landed_files",
+                                  "replay_files_in_time_order"])
 def test_odd_rows(spark, odd_dir, name):
     if not os.path.exists(os.path.join(odd_dir, "ais_feed.parquet")):
         pytest.skip("no odd-row copy of the tables")

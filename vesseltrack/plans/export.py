@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vesseltrack.functions.render import rendered_event
 from vesseltrack.plans.common import clean_feed
-from vesseltrack.sinks.writers import write_text_lines
+from vesseltrack.sinks.writers import write_rolling_text
 
 
 def export_rendered_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -14,8 +14,8 @@ def export_rendered_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_feed(spark, base_dir).select("part", "seq", rendered_event().alias("text"))
 
 
-def write_rendered_events(spark: SparkSession, base_dir: str, out_dir: str,
-                          max_records_per_file: int = 1_000_000) -> None:
-    """Write the rendered points to UTF-8 text files that roll by line count."""
-    write_text_lines(export_rendered_events(spark, base_dir), out_dir,
-                     max_records_per_file=max_records_per_file)
+def write_rendered_events(spark: SparkSession, base_dir: str, out_dir: str, every_minutes: int = 24 * 60,
+                          max_bytes: int = 1 << 30) -> None:
+    """Write the rendered points to a new folder of UTF-8 text files that roll by event time and size."""
+    events = clean_feed(spark, base_dir).select("part", "seq", "ts", "ts_ms", rendered_event().alias("text"))
+    write_rolling_text(events, out_dir, ["ts_ms", "part", "seq"], every_minutes=every_minutes, max_bytes=max_bytes)

@@ -28,9 +28,10 @@ def drop_consecutive_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_op(read_feed(spark, base_dir))
 
 
-def parse_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every parseable record as a typed report (repeats not dropped)."""
-    return parse_op(read_feed(spark, base_dir))
+def parse_reports(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Every parseable record as a typed report (repeats not dropped). With ``strict`` the job
+    stops at a record that does not parse."""
+    return parse_op(read_feed(spark, base_dir), strict=strict)
 
 
 def rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from vesseltrack.config import ANNOTATION_GAP_MS, Layout, Thresholds
 from vesseltrack.operators import landed as L
 from vesseltrack.operators.movement import annotate, drop_noise
-from vesseltrack.operators.parse import rejected_lines
+from vesseltrack.operators.parse import parse_reports, rejected_lines
 from vesseltrack.operators.repeats import drop_consecutive_repeats
+from vesseltrack.operators.totals import with_running_total
 from vesseltrack.plans.common import feed_reports
 from vesseltrack.schemas import CLEAN_COLUMNS
 from vesseltrack.sources.tables import read_landing_files
@@ -57,3 +58,12 @@ def duplicate_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_files_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages (key = vessel id, value = line) for every line of every landed file."""
     return L.topic_messages(read_landed_files(spark, base_dir))
+
+
+def replay_files_in_time_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of all landed files that parse as reports, numbered in event-time order (then by
+    path and line): ``position, path, line_no, ts_ms, line``, ready to replay into the topic."""
+    lines = parse_reports(read_landed_files(spark, base_dir), keep=("path", "line_no", "line"))
+    timed = lines.select("path", "line_no", "ts_ms", "line")
+    return (with_running_total(timed, ["ts_ms", "path", "line_no"], F.lit(1), "position")
+            .select("position", "path", "line_no", "ts_ms", "line"))

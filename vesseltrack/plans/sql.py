@@ -395,6 +395,11 @@ REJECTED_FILE_LINES_SQL = (_LANDED_FEED + _KEPT_FROM.format(feed="landed_feed")
                            + _FIELDS.format(src="kept") + """
 SELECT part AS path, seq AS line_no, line, reason FROM parsed WHERE reason IS NOT NULL""")
 
+REPLAY_FILES_IN_TIME_ORDER_SQL = _LANDED_FEED + _FIELDS.format(src="landed_feed") + """
+SELECT row_number() OVER (ORDER BY ts_ms, part, seq) AS position, part AS path, seq AS line_no,
+       ts_ms, line
+FROM parsed WHERE ok"""
+
 ANNOTATE_LANDED_FILES_SQL = _annotated(
     ANNOTATION_GAP_MS, feed="landed_feed", prelude=(_LINES + """,
 landed_feed AS (SELECT path AS part, line_no AS seq, line FROM lines),""")) + """
@@ -453,6 +458,7 @@ ALL = {
     "duplicate_landed_files": DUPLICATE_LANDED_FILES_SQL,
     "rejected_file_lines": REJECTED_FILE_LINES_SQL,
     "annotate_landed_files": ANNOTATE_LANDED_FILES_SQL,
+    "replay_files_in_time_order": REPLAY_FILES_IN_TIME_ORDER_SQL,
     "sensor_feed_monitor": SENSOR_FEED_MONITOR_SQL,
     "drop_consecutive_repeats_stream": DROP_CONSECUTIVE_REPEATS_SQL,
     "upsert_vessel_positions_stream": LAST_KNOWN_POSITIONS_SQL,
