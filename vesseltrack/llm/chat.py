@@ -47,7 +47,9 @@ def format_chats(turns: DataFrame, template: Template = Template()) -> DataFrame
     opening, the escaped text with its loss flag, the closing. Turns go by number, then role
     and text; null roles and texts are empty. Conversations with turns out of order are kept
     and have ``valid_order`` false. A null ``conv_id`` is a conversation of its own."""
-    value = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    def value(c: str) -> Column:
+        return F.coalesce(F.col(c).cast("string"), F.lit(""))
+
     rows = turns.select("conv_id", F.struct(F.col("turn"), value("role").alias("role"), value("text").alias("text")).alias("t"))
     chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     before, after = template.opening.split("{role}")

@@ -66,6 +66,11 @@ def _forward(p: dict[str, np.ndarray], x: np.ndarray, first: np.ndarray) -> dict
     return {"e": e, "t": t, "s": s, "a": a, "z": z, "score": score, "counts": counts}
 
 
+def _spread(f: dict, per_document: np.ndarray) -> np.ndarray:
+    """A row per document repeated for each of its passages."""
+    return np.repeat(per_document, f["counts"], 0)
+
+
 def train(bags: list[np.ndarray], y: np.ndarray, epochs: int = 30, batch: int = 64, rate: float = 0.01,
           seed: int = 5) -> QualityModel:
     """Fit encoder, gated attention and score together by Adam on the documents' labels."""
@@ -81,11 +86,10 @@ def train(bags: list[np.ndarray], y: np.ndarray, epochs: int = 30, batch: int =
             x = np.concatenate([bags[i] for i in rows])
             first = np.cumsum([0] + [len(bags[i]) for i in rows[:-1]])
             f = _forward(p, x, first)
-            spread = lambda d: np.repeat(d, f["counts"], 0)
             error = (f["score"] - y[rows]) / len(rows)
-            dz = spread(error[:, None] * p["score"])
+            dz = _spread(f, error[:, None] * p["score"])
             da = (dz * f["e"]).sum(1)
-            da = f["a"] * (da - spread(np.add.reduceat(da * f["a"], first)))
+            da = f["a"] * (da - _spread(f, np.add.reduceat(da * f["a"], first)))
             dh = da[:, None] * p["attend"]
             dt, ds = dh * f["s"] * (1 - f["t"] ** 2), dh * f["t"] * f["s"] * (1 - f["s"])
             de = dz * f["a"][:, None] + dt @ p["tanh"].T + ds @ p["gate"].T
