@@ -33,6 +33,13 @@ def degrees_east(lon1: Column, lon2: Column) -> Column:
     return F.when(east > 180, east - 360).when(east <= -180, east + 360).otherwise(east)
 
 
+def on_globe(lat: Column, lon: Column) -> list[Column]:
+    """Columns ``x, y, z``: metres from the centre of the globe along three axes. Two places are
+    never farther apart there than on the surface, also at the poles and the 180 degree meridian."""
+    p, l, r = F.radians(lat), F.radians(lon), F.lit(EARTH_RADIUS_M)
+    return [(r * F.cos(p) * F.cos(l)).alias("x"), (r * F.cos(p) * F.sin(l)).alias("y"), (r * F.sin(p)).alias("z")]
+
+
 def leg_speed_kmh(distance_m: Column, dt_ms: Column) -> Column:
     """Speed over a leg in km/h with whole seconds (truncated). On zero seconds the result
     follows IEEE division: NaN when the vessel did not move, +Infinity when it did; a NaN

@@ -13,7 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vesseltrack.functions.geo import EARTH_RADIUS_M, haversine_m
+from vesseltrack.functions.geo import haversine_m, on_globe
 from vesseltrack.operators.components import connected_components
 from vesseltrack.operators.feed_checks import valid_positions
 from vesseltrack.operators.neighbours import fill_forward, with_neighbours
@@ -31,13 +31,6 @@ SLACK_M = 1e-6
 AXES = "xyz"
 
 
-def _on_globe(lat: Column, lon: Column) -> list[Column]:
-    """Metres from the centre of the globe along three axes."""
-    p, l = F.radians(lat), F.radians(lon)
-    r = F.lit(EARTH_RADIUS_M)
-    return [(r * F.cos(p) * F.cos(l)).alias("x"), (r * F.cos(p) * F.sin(l)).alias("y"), (r * F.sin(p)).alias("z")]
-
-
 def _cube(side: float) -> Column:
     return F.struct(*[F.floor(F.col(c) / F.lit(side)).alias(c) for c in AXES])
 
@@ -87,7 +80,7 @@ def with_areas(episodes: DataFrame, limit_m: float = SAME_AREA_M) -> DataFrame:
     smallest stop. Stops at most ``limit_m`` apart share an area, and so do all that such links
     connect. ``episodes`` is read several times and should be a stored table."""
     valid = valid_positions(episodes.withColumn("lat", F.col("lat_mean")).withColumn("lon", F.col("lon_mean")))
-    placed = valid.select("*", *_on_globe(F.col("lat"), F.col("lon")))
+    placed = valid.select("*", *on_globe(F.col("lat"), F.col("lon")))
     links = _near_cubes(placed.select("lat", "lon", *AXES).distinct(), limit_m)
     cubes = placed.groupBy(_cube(limit_m / CUBES_PER_LINK).alias("node")).agg(F.min(F.struct("part", "seq")).alias("first"))
     cubes = (cubes.join(connected_components(links), "node", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vesseltrack.config import ALERT_GAP_MS, ANNOTATION_GAP_MS, MINUTE_MS, Layout, Thresholds
 from vesseltrack.functions.epoch import elapsed_ms, to_timestamp
-from vesseltrack.operators import maps, places
+from vesseltrack.operators import encounters, maps, places
 from vesseltrack.operators import patterns as P
 from vesseltrack.operators import summaries as S
 from vesseltrack.operators.feed_checks import valid_positions
@@ -182,3 +182,8 @@ def stop_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 def voyages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Voyages of every vessel from one stop area to the next, with the distance sailed."""
     return places.voyages(stored(P.stops_with_distances(clean_feed(spark, base_dir, keep_extra=True)), "stops"))
+
+
+def vessel_encounters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of vessels that came within 5 nautical miles at about the same time, per day."""
+    return encounters.vessel_encounters(valid_positions(clean_feed(spark, base_dir)))
