@@ -18,13 +18,22 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2 * radius_m) * F.asin(F.sqrt(a))
 
 
-def initial_bearing_deg(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Initial bearing from point 1 to point 2, clockwise from north in [0, 360)."""
+def signed_bearing_deg(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Initial bearing from point 1 to point 2, from north: positive eastward, negative westward."""
     p1, l1, p2, l2 = F.radians(lat1), F.radians(lon1), F.radians(lat2), F.radians(lon2)
     y = F.sin(l2 - l1) * F.cos(p2)
     x = F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(l2 - l1)
-    b = F.degrees(F.atan2(y, x))
-    return F.when(b < 0, b + 360).otherwise(b)
+    return F.degrees(F.atan2(y, x))
+
+
+def compass_deg(signed: Column) -> Column:
+    """A signed bearing clockwise from north in [0, 360)."""
+    return F.when(signed < 0, signed + 360).otherwise(signed)
+
+
+def initial_bearing_deg(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Initial bearing from point 1 to point 2, clockwise from north in [0, 360)."""
+    return compass_deg(signed_bearing_deg(lat1, lon1, lat2, lon2))
 
 
 def degrees_east(lon1: Column, lon2: Column) -> Column:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from vesseltrack.config import ANNOTATION_GAP_MS, Thresholds
 from vesseltrack.functions.epoch import elapsed_ms, is_longer
-from vesseltrack.functions.geo import haversine_m, initial_bearing_deg, leg_speed_kmh
+from vesseltrack.functions.geo import compass_deg, haversine_m, leg_speed_kmh, signed_bearing_deg
 from vesseltrack.operators.sessions import session_frame
+from vesseltrack.operators.values import with_values
 from vesseltrack.schemas import ANNOTATED_COLUMNS, CLEAN_COLUMNS
 
 
@@ -28,12 +29,10 @@ def _gt(c: Column, limit: float) -> Column:
     return ~F.isnan(c) & (c > F.lit(limit))
 
 
-def _leg(a: Column, b: Column, radius: float) -> tuple[Column, Column, Column]:
-    """Distance, speed and bearing of the leg from struct ``a`` to struct ``b``."""
-    d = haversine_m(a["lat"], a["lon"], b["lat"], b["lon"], radius)
-    v = leg_speed_kmh(d, elapsed_ms(a["ts_ms"], b["ts_ms"]))
-    brg = initial_bearing_deg(a["lat"], a["lon"], b["lat"], b["lon"])
-    return d, v, brg
+def _leg(a: Column, b: Column, radius: float) -> tuple[Column, Column]:
+    """Distance and signed bearing of the leg from struct ``a`` to struct ``b``."""
+    ends = a["lat"], a["lon"], b["lat"], b["lon"]
+    return haversine_m(*ends, radius), signed_bearing_deg(*ends)
 
 
 def annotate(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
@@ -46,21 +45,23 @@ def annotate(reports: DataFrame, gap_ms: int = ANNOTATION_GAP_MS,
     me = F.struct("ts_ms", "lat", "lon")
     p1, p2 = F.col("_s_prev1"), F.col("_s_prev2")
     first = F.col("is_gap_end")
-    d, v, b = _leg(p1, me, th.earth_radius_m)
-    # The predecessor's own leg, unless it opened its session (then it counts as 0, 0).
-    prev_first = is_longer(p2["ts_ms"], p1["ts_ms"], gap_ms)
-    _, v0_raw, b0_raw = _leg(p2, p1, th.earth_radius_m)
-    v0 = F.when(prev_first, F.lit(0.0)).otherwise(v0_raw)
-    b0 = F.when(prev_first, F.lit(0.0)).otherwise(b0_raw)
-    x = (x.withColumn("prev_ts_ms", F.when(~first, p1["ts_ms"]))
-         .withColumn("distance_m", F.when(first, F.lit(0.0)).otherwise(d))
-         .withColumn("speed_kmh", F.when(first, F.lit(0.0)).otherwise(v))
-         .withColumn("bearing_deg", F.when(first, F.lit(0.0)).otherwise(b))
-         .withColumn("_v0", v0).withColumn("_b0", b0)
-         .withColumn("_second", ~first & prev_first))
+    leg, leg0 = _leg(p1, me, th.earth_radius_m), _leg(p2, p1, th.earth_radius_m)
+    x = with_values(x, _d=leg[0], _b=leg[1], _d0=leg0[0], _b0=leg0[1])
+    # The predecessor's own leg counts unless it opened its session (then it counts as 0, 0).
+    x = with_values(x, _first0=is_longer(p2["ts_ms"], p1["ts_ms"], gap_ms),
+                    _v=leg_speed_kmh(F.col("_d"), elapsed_ms(p1["ts_ms"], F.col("ts_ms"))),
+                    _v0=leg_speed_kmh(F.col("_d0"), elapsed_ms(p2["ts_ms"], p1["ts_ms"])))
+    prev_first, zero = F.col("_first0"), F.lit(0.0)
+    x = with_values(x, prev_ts_ms=F.when(~first, p1["ts_ms"]),
+                    distance_m=F.when(first, zero).otherwise(F.col("_d")),
+                    speed_kmh=F.when(first, zero).otherwise(F.col("_v")),
+                    bearing_deg=F.when(first, zero).otherwise(compass_deg(F.col("_b"))),
+                    _speed0=F.when(prev_first, zero).otherwise(F.col("_v0")),
+                    _bearing0=F.when(prev_first, zero).otherwise(compass_deg(F.col("_b0"))),
+                    _second=~first & prev_first)
     speed, bearing = F.col("speed_kmh"), F.col("bearing_deg")
-    dv = speed - F.col("_v0")
-    raw_db = bearing - F.col("_b0")
+    dv = speed - F.col("_speed0")
+    raw_db = bearing - F.col("_bearing0")
     if th.wrap_bearing:
         db_abs = F.least(F.abs(raw_db), F.lit(360.0) - F.abs(raw_db))
     else:
