@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from vesseltrack.config import Layout
+from vesseltrack.operators import patterns as P
+from vesseltrack.operators.neighbours import fill_forward, running_max_before, with_neighbours
 from vesseltrack.plans import trajectories
+from vesseltrack.plans.common import clean_feed
 
 # The virtual machine runs longer methods, in bytes, step by step and never compiles them.
 LONGEST_COMPILED = 8000
@@ -19,3 +25,22 @@ def test_annotation_is_made_of_methods_that_get_compiled(spark, small_dir, capsy
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < LONGEST_COMPILED
+
+
+def test_steps_over_split_vessels_do_not_read_the_feed_again(spark, small_dir):
+    stops = P.pause_episodes(clean_feed(spark, small_dir, layout=Layout(hot_key_rows=40), keep_extra=True))
+    assert stops.inputFiles() and not [f for f in stops.inputFiles() if "ais_feed" in f]
+
+
+def test_neighbours_across_empty_and_unsplit_buckets(spark):
+    # Key "s" is split into buckets 1, 2 and 5, the last value of "v" lies two buckets back.
+    rows = [("s", 1, 1, 10), ("s", 1, 2, 7), ("s", 2, 3, None), ("s", 5, 4, None), ("s", 5, 5, 3), ("u", 0, 1, 4), ("u", 0, 2, None)]
+    df = spark.createDataFrame(rows, "k string, b long, t long, v long")
+    x = with_neighbours(df, ["k"], "b", ["t"], ["t"], back=2, ahead=1)
+    x = with_neighbours(x, ["k"], "b", ["t"], ["t"], back=1, ahead=1, prefix="one")
+    x = fill_forward(x, ["k"], "b", ["t"], F.col("v"), "filled")
+    x = running_max_before(x, ["k"], "b", ["t"], "v", "most")
+    got = x.orderBy("k", "t").select("nb_prev2.t", "nb_prev1.t", "nb_next1.t", "one_prev1.t", "one_next1.t", "filled", "most").collect()
+    assert [tuple(r) for r in got] == [
+        (None, None, 2, None, 2, 10, None), (None, 1, 3, 1, 3, 7, 10), (1, 2, 4, 2, 4, 7, 10), (2, 3, 5, 3, 5, 7, 10),
+        (3, 4, None, 4, None, 3, 10), (None, None, 2, None, 2, 4, None), (None, 1, None, 1, None, 4, 4)]

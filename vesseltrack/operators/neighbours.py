@@ -6,6 +6,10 @@ the order within a key (an offset range, a time slice). Rows near a bucket edge
 missing neighbours from a per-bucket summary holding only the first and last few rows of each
 bucket, so the extra data is tiny and bounded by ``back + ahead`` rows per bucket.
 
+Bucket 0 is for keys that are not split: their rows have all neighbours at hand. Summaries read
+the rows of the other buckets only. That reading repeats the steps that made these rows, so
+operators in a row should start from a stored table.
+
 The big side is shuffled once, on ``(key, bucket)``; the summary is joined back on the same
 keys, so the big side keeps its partitioning and sort order.
 """
@@ -24,6 +28,11 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def split_number(n: Column) -> Column:
+    """Bucket numbers that leave out 0, in the order of the whole numbers ``n``."""
+    return F.when(n < 0, n).otherwise(n + 1).cast("bigint")
+
+
 def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
                     order: Sequence[str], cols: Sequence[str], back: int = 1, ahead: int = 0,
                     prefix: str = "nb") -> DataFrame:
@@ -41,24 +50,25 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
                          *[F.lead(row, j).over(w).alias(f"{prefix}_next{j}")
                            for j in range(1, ahead + 1)])
     w = Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
-    wall = Window.partitionBy(*keys, bucket)
-    x = (df.withColumn(_ROW, F.struct(*[F.col(c) for c in cols]))
-         .withColumn(_RN, F.row_number().over(w))
-         .withColumn(_CNT, F.count(F.lit(1)).over(wall).cast("int")))
-    for j in range(1, back + 1):
-        x = x.withColumn(f"_nb_lag{j}", F.lag(_ROW, j).over(w))
-    for j in range(1, ahead + 1):
-        x = x.withColumn(f"_nb_lead{j}", F.lead(_ROW, j).over(w))
-
-    rn, cnt = F.col(_RN), F.col(_CNT)
-    edges = (x.filter((rn <= ahead) | (rn > cnt - back))
-             .groupBy(*keys, bucket)
-             .agg(F.array_sort(F.collect_list(F.struct(rn, F.col(_ROW)))).alias("_nb_edge"),
-                  F.max(cnt).alias("_nb_bcnt")))
-    edge = F.col("_nb_edge")
-    head = F.transform(F.filter(edge, lambda e: e[_RN] <= ahead), lambda e: e[_ROW])
-    tail = F.transform(F.filter(edge, lambda e: e[_RN] > F.col("_nb_bcnt") - back),
-                       lambda e: e[_ROW])
+    rn, cnt, row = F.col(_RN), F.col(_CNT), F.struct(*[F.col(c) for c in cols])
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.row_number().over(w).alias(_RN),
+                           F.count(F.lit(1)).over(Window.partitionBy(*keys, bucket)).cast("int").alias(_CNT))
+
+    x = numbered(df).select("*", *[F.lag(row, j).over(w).alias(f"_nb_lag{j}") for j in range(1, back + 1)],
+                            *[F.lead(row, j).over(w).alias(f"_nb_lead{j}") for j in range(1, ahead + 1)])
+    split = df.where(F.col(bucket) != 0)
+    if max(back, ahead) <= 1:  # the ends alone need no order of all rows
+        at = F.struct(*_cols(order))
+        edges = split.groupBy(*keys, bucket).agg(F.min_by(row, at).alias("_first"), F.max_by(row, at).alias("_last"))
+        head, tail = F.array("_first"), F.array("_last")
+    else:
+        edges = (numbered(split).where((rn <= ahead) | (rn > cnt - back)).groupBy(*keys, bucket)
+                 .agg(F.array_sort(F.collect_list(F.struct(rn, row.alias(_ROW)))).alias("_nb_edge"),
+                      F.max(cnt).alias("_nb_bcnt")))
+        head = F.transform(F.filter("_nb_edge", lambda e: e[_RN] <= ahead), lambda e: e[_ROW])
+        tail = F.transform(F.filter("_nb_edge", lambda e: e[_RN] > F.col("_nb_bcnt") - back), lambda e: e[_ROW])
     summary = edges.select(*keys, bucket, head.alias("_nb_head"), tail.alias("_nb_tail"))
     ws = Window.partitionBy(*keys).orderBy(bucket)
     empty = F.slice(F.col("_nb_tail"), 1, 0)
@@ -73,7 +83,7 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
                            for j in range(1, ahead + 1)])
         carried.append(F.slice(after, 1, ahead).alias("_nb_after"))
     if not carried:
-        return x.drop(_ROW, _RN, _CNT)
+        return x.drop(_RN, _CNT)
     summary = summary.select(*keys, bucket, *carried)
 
     y = x.join(summary, on=[*keys, bucket], how="left")
@@ -86,7 +96,7 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
         out.append(F.when(rn + j <= cnt, F.col(f"_nb_lead{j}"))
                    .otherwise(F.try_element_at("_nb_after", (rn + j - cnt).cast("int")))
                    .alias(f"{prefix}_next{j}"))
-    temp = [_ROW, _RN, _CNT, "_nb_before", "_nb_after",
+    temp = [_RN, _CNT, "_nb_before", "_nb_after",
             *[f"_nb_lag{j}" for j in range(1, back + 1)],
             *[f"_nb_lead{j}" for j in range(1, ahead + 1)]]
     return y.select("*", *out).drop(*[c for c in temp if c in y.columns])
@@ -105,8 +115,8 @@ def fill_forward(df: DataFrame, keys: Sequence[str], bucket: str | None,
     w = (Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = df.withColumn("_ff_in", F.last(value, ignorenulls=True).over(w))
-    per_bucket = (x.groupBy(*keys, bucket)
-                  .agg(F.max_by("_ff_in", F.struct(*_cols(order))).alias("_ff_last")))
+    per_bucket = (df.where(F.col(bucket) != 0).groupBy(*keys, bucket)
+                  .agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*_cols(order)))).alias("_ff_last")))
     ws = (Window.partitionBy(*keys).orderBy(bucket)
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.select(*keys, bucket,
@@ -129,7 +139,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], bucket: str | None,
     w = (Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
          .rowsBetween(Window.unboundedPreceding, -1))
     x = df.withColumn("_rm_in", F.max(value).over(w))
-    per_bucket = x.groupBy(*keys, bucket).agg(F.max(value).alias("_rm_b"))
+    per_bucket = df.where(F.col(bucket) != 0).groupBy(*keys, bucket).agg(F.max(value).alias("_rm_b"))
     ws = (Window.partitionBy(*keys).orderBy(bucket)
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.select(*keys, bucket, F.max("_rm_b").over(ws).alias("_rm_carry"))

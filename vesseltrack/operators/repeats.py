@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vesseltrack.config import Layout
-from vesseltrack.operators.neighbours import with_neighbours
+from vesseltrack.operators.neighbours import split_number, with_neighbours
 
 
 def mark_repeats(feed: DataFrame, partition_col: str = "part", offset_col: str = "seq",
@@ -25,7 +25,7 @@ def mark_repeats(feed: DataFrame, partition_col: str = "part", offset_col: str =
     streaming micro-batches, where no extra job may run) always uses the ranges.
     """
     bucket = "_rep_bucket"
-    x = feed.withColumn(bucket, F.floor(F.col(offset_col) / F.lit(layout.seq_bucket)))
+    x = feed.withColumn(bucket, split_number(F.floor(F.col(offset_col) / F.lit(layout.seq_bucket))))
     split = spans_buckets(x, partition_col, bucket) if check_split else True
     x = with_neighbours(x, [partition_col], bucket if split else None, [offset_col],
                         [line_col], back=1, prefix="_rep")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vesseltrack.config import ANNOTATION_GAP_MS, Layout
 from vesseltrack.functions.epoch import is_longer, to_timestamp
-from vesseltrack.operators.neighbours import fill_forward, with_neighbours
+from vesseltrack.operators.neighbours import fill_forward, split_number, with_neighbours
 
 VESSEL = "mmsi"
 ORDER = ["ts_ms", "part", "seq"]
@@ -35,22 +35,23 @@ class BucketPlan:
     steps: int = 0  # of the binary search for a report's slice
 
 
+def busy_vessels(ids: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """``mmsi, _n`` of the vessels that occur in more than ``layout.hot_key_rows`` rows."""
+    return ids.groupBy(VESSEL).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > layout.hot_key_rows)
+
+
 def plan_vessel_buckets(spark, reports: DataFrame, layout: Layout = Layout(),
-                        time_col: str = "ts_ms", ids: DataFrame | None = None) -> BucketPlan:
+                        time_col: str = "ts_ms") -> BucketPlan:
     """Find vessels with more than ``layout.hot_key_rows`` reports and slice their time range.
 
-    Two bounded steps. First the reports (or the cheaper ``ids`` frame, a ``mmsi`` column whose
-    counts bound the real ones from above) are counted per vessel with partial aggregation, and
-    at most ``max_hot_keys + 1`` hot ids reach the driver. Only when there are hot vessels is a
+    Two bounded steps. First the reports are counted per vessel with partial aggregation, and at
+    most ``max_hot_keys + 1`` hot ids reach the driver. Only when there are hot vessels is a
     second job run: the hot list is broadcast (its size is bounded by that limit) and each hot
     vessel is cut at time quantiles from a sketch, into slices of about a quarter of
     ``hot_key_rows`` reports each, wherever its reports lie in time. The number of slices of all
     vessels together is bounded by the number of reports over that size.
     """
-    counted = ids if ids is not None else reports
-    hot = (counted.groupBy(VESSEL).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > layout.hot_key_rows)
-           .limit(layout.max_hot_keys + 1).collect())
+    hot = busy_vessels(reports, layout).limit(layout.max_hot_keys + 1).collect()
     if not hot:
         return BucketPlan("none")
     if len(hot) > layout.max_hot_keys:
@@ -75,18 +76,18 @@ def plan_vessel_buckets(spark, reports: DataFrame, layout: Layout = Layout(),
 def with_vessel_buckets(reports: DataFrame, plan: BucketPlan = BucketPlan("none"),
                         layout: Layout = Layout(), time_col: str = "ts_ms",
                         out: str = BUCKET) -> DataFrame:
-    """Add ``_vbucket``: 0 for ordinary vessels, a time slice for hot ones. Buckets never
+    """Add ``_vbucket``: 0 for ordinary vessels, a time slice from 1 on for hot ones. Buckets never
     decrease along a vessel's time order. Without hot vessels no column is added, and the
     ordered operators window over the vessel alone."""
     if plan.mode == "none":
         return reports
     if plan.mode == "uniform":
         return reports.withColumn(
-            out, F.floor(F.col(time_col) / F.lit(layout.fallback_bucket_ms)).cast("bigint"))
+            out, split_number(F.floor(F.col(time_col) / F.lit(layout.fallback_bucket_ms))))
     x = reports.join(F.broadcast(plan.table), on=VESSEL, how="left")
     at = F.aggregate(F.array(*[F.lit(1 << k) for k in reversed(range(plan.steps))]), F.lit(0),
                      lambda at, step: F.when(F.element_at("_cuts", at + step) <= F.col(time_col), at + step).otherwise(at))
-    return x.withColumn(out, F.coalesce(at, F.lit(0)).cast("bigint")).drop("_cuts")
+    return x.withColumn(out, F.when(F.col("_cuts").isNotNull(), at + 1).otherwise(F.lit(0)).cast("bigint")).drop("_cuts")
 
 
 def bucket_of(reports: DataFrame, name: str = BUCKET) -> str | None:

@@ -10,7 +10,8 @@ from vesseltrack.functions.text import comma_fields, field, trim_control
 from vesseltrack.operators.movement import annotate, drop_noise
 from vesseltrack.operators.parse import parse_reports
 from vesseltrack.operators.repeats import drop_consecutive_repeats
-from vesseltrack.operators.sessions import plan_vessel_buckets, with_vessel_buckets
+from vesseltrack.operators.sessions import busy_vessels, plan_vessel_buckets, with_vessel_buckets
+from vesseltrack.session import stored
 from vesseltrack.sources.tables import read_feed
 
 
@@ -25,12 +26,16 @@ def feed_reports(spark: SparkSession, feed: DataFrame, layout: Layout = Layout()
     """Reports of a raw feed after adjacent repeats are dropped, with vessel buckets.
 
     The hot-vessel pre-pass counts the raw id field of every record (no parsing, no repeat
-    step: a scan and a partial aggregate); those counts bound the real ones from above, which
-    is all the bucket plan needs. Lines are parsed only if some vessel turns out hot.
+    step: a scan and a partial aggregate); those counts bound the real ones from above. Only if
+    some vessel may be hot are reports stored, as several steps then read them: the feed is read
+    and parsed once, however many ordered steps follow.
     """
     ids = feed.select(trim_control(field(comma_fields(F.col("line")), 2)).alias("mmsi"))
-    plan = plan_vessel_buckets(spark, parse_reports(feed, keep=keep), layout, ids=ids)
-    return with_vessel_buckets(kept_reports(feed, layout, keep), plan, layout)
+    reports = kept_reports(feed, layout, keep)
+    if busy_vessels(ids, layout).isEmpty():
+        return reports
+    reports = stored(reports, "reports")
+    return with_vessel_buckets(reports, plan_vessel_buckets(spark, reports, layout), layout)
 
 
 def annotated_feed(spark: SparkSession, base_dir: str, gap_ms: int = ANNOTATION_GAP_MS,
