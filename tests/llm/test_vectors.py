@@ -77,6 +77,15 @@ def test_highest_products_equal_a_full_comparison(spark, monkeypatch, block):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_paired_blocks_do_not_pass_through_the_driver(spark, capsys):
+    asking = spark.createDataFrame([(0, b"q", b"i", b"x")], "part int, rows binary, ids binary, x binary")
+    every = spark.createDataFrame([(n, b"r%d" % n, b"i", b"x") for n in range(3)], "block int, rows binary, ids binary, x binary")
+    pairs = topk.block_pairs(asking, 1, every, 3)
+    assert sorted(bytes(r.rows) for r in pairs.collect()) == [b"r0", b"r1", b"r2"]
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_segment_bounds_spare_products():
     rng = np.random.default_rng(4)
     x = np.repeat(rng.integers(-99, 99, (2000, 8)), 8, 1) + rng.integers(-9, 9, (2000, 64))

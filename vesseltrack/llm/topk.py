@@ -75,6 +75,17 @@ def search_block(queries: np.ndarray, own: np.ndarray, x: np.ndarray, rows: np.n
     return *(np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*out)), full
 
 
+def block_pairs(asking: DataFrame, query_blocks: int, every: DataFrame, blocks: int) -> DataFrame:
+    """Every block of queries with every block of vectors, each pair in a task's turn of its own.
+
+    The tables look small on disk, but hold each block many times once paired: sent to all tasks
+    at once they would have to fit the driver. So they are merged."""
+    asking = asking.select("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                           F.col("rows").alias("own"), F.col("ids").alias("query_ids"), F.col("x").alias("q"))
+    every = every.select("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"), "rows", "ids", "x")
+    return asking.hint("merge").join(every, ["part", "block"]).select("own", "query_ids", "q", "rows", "ids", "x")
+
+
 def highest_products(vectors: DataFrame, queries: str, k: int = 5, scale: int = 256, vector: str = "embedding",
                      vec_id: str = "vec_id") -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query: ``query_id, rank, vec_id, score``.
@@ -114,11 +125,7 @@ def highest_products(vectors: DataFrame, queries: str, k: int = 5, scale: int =
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (own[query], query_ids[query], found, score)],
                                                  names=["row", "query_id", "vec_id", "score"])
 
-    # Every block of vectors meets every block of queries, each pair in a task's turn of its own.
-    asking = asking.select("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                           F.col("rows").alias("own"), F.col("ids").alias("query_ids"), F.col("x").alias("q"))
-    every = every.select("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"), "rows", "ids", "x")
-    pairs = asking.join(every, ["part", "block"]).select("own", "query_ids", "q", "rows", "ids", "x")
+    pairs = block_pairs(asking, query_blocks, every, blocks)
     found = saved(pairs.mapInArrow(search, "row bigint, query_id bigint, vec_id bigint, score bigint"), "block-products")
     ranked = found.groupBy("row", "query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k).alias("best"))
     return ranked.select("query_id", F.posexplode("best").alias("at", "b")).select(
