@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vesseltrack.config import Layout
 from vesseltrack.operators import patterns as P
+from vesseltrack.operators.encounters import vessel_encounters
 from vesseltrack.operators.neighbours import fill_forward, running_max_before, with_neighbours
 from vesseltrack.plans import trajectories
 from vesseltrack.plans.common import clean_feed
@@ -44,3 +45,9 @@ def test_neighbours_across_empty_and_unsplit_buckets(spark):
     assert [tuple(r) for r in got] == [
         (None, None, 2, None, 2, 10, None), (None, 1, 3, 1, 3, 7, 10), (1, 2, 4, 2, 4, 7, 10), (2, 3, 5, 3, 5, 7, 10),
         (3, 4, None, 4, None, 3, 10), (None, None, 2, None, 2, 4, None), (None, 1, None, 1, None, 4, 4)]
+
+
+def test_encounters_measure_each_pair_once(spark, capsys):
+    points = spark.createDataFrame([], "mmsi string, ts_ms long, ts timestamp, lat double, lon double")
+    vessel_encounters(points.repartition(2)).explain()
+    assert capsys.readouterr().out.count("ASIN(") == 1
