@@ -10,8 +10,10 @@ from vesseltrack.config import Layout
 from vesseltrack.operators import patterns as P
 from vesseltrack.operators.encounters import vessel_encounters
 from vesseltrack.operators.neighbours import fill_forward, running_max_before, with_neighbours
+from vesseltrack.operators.summaries import synopsis_error
 from vesseltrack.plans import trajectories
 from vesseltrack.plans.common import clean_feed
+from vesseltrack.schemas import FLAG_COLUMNS
 
 # The virtual machine runs longer methods, in bytes, step by step and never compiles them.
 LONGEST_COMPILED = 8000
@@ -47,6 +49,23 @@ def test_neighbours_across_empty_and_unsplit_buckets(spark):
         (3, 4, None, 4, None, 3, 10), (None, None, 2, None, 2, 4, None), (None, 1, None, 1, None, 4, 4)]
 
 
+def test_filling_both_ways_moves_rows_once(spark, capsys):
+    # The next value of the first row lies two buckets ahead; key "u" is not split.
+    rows = [("s", 1, 1, None), ("s", 2, 2, None), ("s", 5, 3, 7), ("s", 5, 4, 8), ("s", 6, 5, None), ("u", 0, 1, None), ("u", 0, 2, 4)]
+    df = spark.createDataFrame(rows, "k string, b long, t long, v long").persist()
+    once = fill_forward(df, ["k"], "b", ["t"], F.col("v"), "before")
+    both = fill_forward(once, ["k"], "b", ["t"], F.col("v"), "after", backward=True)
+    got = both.orderBy("k", "t").select("before", "after").collect()
+    assert [tuple(r) for r in got] == [(None, 7), (None, 7), (7, 7), (8, 8), (8, None), (None, 4), (4, 4)]
+    # Points redrawn from both sides are not shuffled again once they know the kept point before them.
+    points = "mmsi string, session_start timestamp, ts_ms long, part int, seq long, lat double, lon double, _vbucket long, " + ", ".join(
+        f"{c} boolean" for c in FLAG_COLUMNS)
+    capsys.readouterr()
+    synopsis_error(spark.createDataFrame([], points).repartition(2)).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not [cols for cols in moved if "_ff_in" in cols or "_before" in cols]
+
+
 def test_encounters_measure_each_pair_once(spark, capsys):
     points = spark.createDataFrame([], "mmsi string, ts_ms long, ts timestamp, lat double, lon double")
     vessel_encounters(points.repartition(2)).explain()

@@ -103,21 +103,27 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
 
 
 def fill_forward(df: DataFrame, keys: Sequence[str], bucket: str | None,
-                 order: Sequence[str], value: Column, out: str) -> DataFrame:
+                 order: Sequence[str], value: Column, out: str, backward: bool = False) -> DataFrame:
     """Add column ``out``: the last non-NULL ``value`` at or before each row along ``order``
     within ``keys`` (NULL before the first one). Carried across buckets by a summary holding
-    one value per bucket; ``bucket=None`` windows over ``keys`` alone."""
+    one value per bucket; ``bucket=None`` windows over ``keys`` alone. With ``backward`` it is the
+    first one at or after each row; rows stay where they are and are only sorted the other way."""
     keys = list(keys)
+
+    def along(cols: Sequence[str | Column]) -> list[Column]:
+        return [c.desc() if backward else c.asc() for c in _cols(cols)]
+
     if bucket is None:
-        w = (Window.partitionBy(*keys).orderBy(*_cols(order))
+        w = (Window.partitionBy(*keys).orderBy(*along(order))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
-    w = (Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
+    w = (Window.partitionBy(*keys, bucket).orderBy(*along(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    nearest_edge = F.min_by if backward else F.max_by
     x = df.withColumn("_ff_in", F.last(value, ignorenulls=True).over(w))
     per_bucket = (df.where(F.col(bucket) != 0).groupBy(*keys, bucket)
-                  .agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*_cols(order)))).alias("_ff_last")))
-    ws = (Window.partitionBy(*keys).orderBy(bucket)
+                  .agg(nearest_edge(value, F.when(value.isNotNull(), F.struct(*_cols(order)))).alias("_ff_last")))
+    ws = (Window.partitionBy(*keys).orderBy(*along([bucket]))
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.select(*keys, bucket,
                               F.last("_ff_last", ignorenulls=True).over(ws).alias("_ff_carry"))

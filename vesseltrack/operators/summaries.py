@@ -46,11 +46,7 @@ def synopsis_error(clean: DataFrame) -> DataFrame:
     bucket = bucket_of(clean)
     kept = F.when(any_event(), F.struct("session_start", "ts_ms", "lat", "lon"))
     x = fill_forward(clean, [VESSEL], bucket, ORDER, kept, "_before")
-    # Seen from the end: inverted bits turn the order round without overflow.
-    turned = [f"_{c}" for c in ORDER]
-    x = x.select("*", *[F.bitwise_not(c).alias(t) for c, t in zip(ORDER, turned)],
-                 *([(-F.col(bucket)).alias("_turned_bucket")] if bucket else []))
-    x = fill_forward(x, [VESSEL], "_turned_bucket" if bucket else None, turned, kept, "_after")
+    x = fill_forward(x, [VESSEL], bucket, ORDER, kept, "_after", backward=True)
     a, b = (F.when(F.col(c)["session_start"].eqNullSafe(F.col("session_start")), F.col(c)) for c in ("_before", "_after"))
     x = x.withColumn("_a", F.coalesce(a, b)).withColumn("_b", F.coalesce(b, a)).where("_a IS NOT NULL")
     a, b = F.col("_a"), F.col("_b")
