@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,23 @@ def test_filling_both_ways_moves_rows_once(spark, capsys):
     assert moved and not [cols for cols in moved if "_ff_in" in cols or "_before" in cols]
 
 
+def test_closed_sessions_take_one_pass(spark, capsys):
+    start = datetime(2023, 9, 4)
+    # Reports of two sessions: time, gap end, pause, noisy. The first one's second clean report is a pause.
+    reports = [("a", start, 0, True, False, False), ("a", start, 1000, False, False, True), ("a", start, 2000, False, True, False),
+               ("a", start, 3000, False, False, True), ("b", start, 0, True, False, False), ("b", start, 500, False, False, False),
+               ("b", start, 900, False, True, False)]
+    df = spark.createDataFrame([(v, s, t, 0, i, *f) for i, (v, s, t, *f) in enumerate(reports)],
+                               "mmsi string, session_start timestamp, ts_ms long, part int, seq long, is_gap_end boolean, is_pause boolean, is_noisy boolean")
+    closed = P.session_close_table(df, 120_000)
+    got = sorted((r.mmsi, r.close_ms, r.n_clean, r.hit) for r in closed.collect())
+    assert got == [("a", 122_999, 2, True), ("b", 120_899, 3, False)]
+    capsys.readouterr()
+    closed.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Window" not in plan
+
+
 def test_encounters_measure_each_pair_once(spark, capsys):
     points = spark.createDataFrame([], "mmsi string, ts_ms long, ts timestamp, lat double, lon double")
     vessel_encounters(points.repartition(2)).explain()
