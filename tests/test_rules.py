@@ -232,6 +232,12 @@ def test_java_double_text():
         assert java_double_text(v) == want
 
 
+def test_ordinary_numbers_are_written_without_decimal_arithmetic(monkeypatch):
+    monkeypatch.setitem(java_double_text.__globals__, "Decimal", None)
+    for v, want in {0.001: "0.001", -32.004: "-32.004", 9999999.0: "9999999.0", 120.0: "120.0"}.items():
+        assert java_double_text(v) == want
+
+
 def _as_run_brute(sessions, within=20_000):
     order = sorted(sessions, key=lambda s: (s[2], s[0]))
     out = []

@@ -43,6 +43,8 @@ def java_double_text(x: float) -> str:
     """Shortest digits that read back as ``x`` (Python's float repr), laid out as a Java
     double literal: plain decimal for 1e-3 <= |x| < 1e7 with at least one fraction digit,
     otherwise ``d.dddE<exp>``."""
+    if 1e-3 <= abs(x) < 1e7:  # laid out alike in both languages
+        return repr(x)
     if x != x:
         return "NaN"
     if x in (float("inf"), float("-inf")):
@@ -51,21 +53,13 @@ def java_double_text(x: float) -> str:
         return "-0.0" if str(x).startswith("-") else "0.0"
     sign, digits, exp = Decimal(repr(x)).as_tuple()
     ds = "".join(map(str, digits)).rstrip("0") or "0"
-    point = len(digits) + exp  # position of the decimal point within the digit string
-    neg = "-" if sign else ""
-    if 1e-3 <= abs(x) < 1e7:
-        if point <= 0:
-            return f"{neg}0.{'0' * -point}{ds}"
-        whole = ds[:point].ljust(point, "0")
-        frac = ds[point:] or "0"
-        return f"{neg}{whole}.{frac}"
     mant = ds[0] + "." + (ds[1:] or "0")
-    return f"{neg}{mant}E{point - 1}"
+    return f"{'-' if sign else ''}{mant}E{len(digits) + exp - 1}"
 
 
 @F.pandas_udf(StringType())
 def _double_text_udf(v: pd.Series) -> pd.Series:
-    return v.map(lambda x: java_double_text(float(x)))
+    return pd.Series([java_double_text(x) for x in v.tolist()])
 
 
 def double_text(c: Column) -> Column:
