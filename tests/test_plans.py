@@ -21,6 +21,7 @@ LONGEST_COMPILED = 8000
 
 
 def test_annotation_is_made_of_methods_that_get_compiled(spark, small_dir, capsys):
+    spark.catalog.clearCache()  # points kept by another test would stand in for the steps looked at here
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
