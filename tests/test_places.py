@@ -75,6 +75,14 @@ def test_areas_across_meridian_poles_and_dense_berths(spark):
     assert places.stop_areas(places.with_areas(stops.limit(0))).count() == 0
 
 
+def test_near_cubes_meet_once_without_many_copies(spark):
+    cubes = sorted({(i * 7 % 23 - 11, i * 5 % 19 - 9, i % 3 - 1) for i in range(300)})
+    a, b = (spark.createDataFrame([(c,) for c in cubes], f"{n}_cube struct<x: long, y: long, z: long>") for n in "ab")
+    got = sorted((tuple(r.a_cube), tuple(r.b_cube)) for r in places._next_to(a, b).collect())
+    assert got == [(c, d) for c in cubes for d in cubes if c < d and all(abs(i - j) <= 2 for i, j in zip(c, d))]
+    assert places._with_blocks_in_reach(b, "b_cube").groupBy("b_cube").count().where("count > 8").isEmpty()
+
+
 def test_areas_of_the_feed(spark, small_dir):
     stops = rows(trajectories.pause_episodes(spark, small_dir))
     want = plain_areas(stops)

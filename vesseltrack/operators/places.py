@@ -8,8 +8,6 @@ of its stops. Two cubes near each other are linked once one pair of stops near e
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,8 @@ from vesseltrack.session import stored
 SAME_AREA_M = 200.0
 # Cubes per linking distance: the diagonal of a cube stays below that distance.
 CUBES_PER_LINK = 1.75
+# Cubes look for near ones up to so many cubes away, within blocks of so many cubes a side.
+REACH, BLOCK = 2, 8
 # Each finer look at two cubes cuts their sides into this many parts. Powers of two keep edges exact.
 FINER = 4
 # Slack for rounding, and the side below which all positions of a cube count as one.
@@ -45,18 +45,39 @@ def _boxes(positions: DataFrame, side: float, wide_side: float, name: str) -> Da
     return box.select(*[F.col(c).alias(f"{name}_{c}") for c in box.columns])
 
 
+def _block(cube: str, shift: int, axis: str) -> Column:
+    return F.floor((F.col(f"{cube}.{axis}") + F.lit(shift)) / F.lit(BLOCK))
+
+
+def _with_blocks_in_reach(boxes: DataFrame, cube: str) -> DataFrame:
+    """Each box once for every block that near cubes may lie in: about three on average, eight at most."""
+    for c in AXES:
+        reached = F.array_distinct(F.array(_block(cube, -REACH, c), _block(cube, REACH, c)))
+        boxes = boxes.select("*", F.explode(reached).alias(f"_{c}"))
+    return boxes
+
+
+def _next_to(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Pairs of different boxes whose cubes are at most ``REACH`` apart along each axis, once each.
+
+    They meet in the block around the first one. A block holds a bounded number of cubes, however
+    many stops there are."""
+    a = a.select("*", *[_block("a_cube", 0, c).alias(f"_{c}") for c in AXES])
+    close = F.col("a_cube") < F.col("b_cube")
+    for c in AXES:
+        close = close & (F.abs(F.col(f"a_cube.{c}") - F.col(f"b_cube.{c}")) <= REACH)
+    keys = [f"_{c}" for c in AXES]
+    return a.join(_with_blocks_in_reach(b, "b_cube"), keys).where(close).drop(*keys)
+
+
 def _near_cubes(positions: DataFrame, limit_m: float) -> DataFrame:
     """Pairs ``a, b`` of different cubes that hold two positions at most ``limit_m`` apart.
 
     One position of each cube is tried first. Pairs it does not settle, and whose bounds do not
     rule them out, are looked at again in finer cubes, down to single positions."""
     side = limit_m / CUBES_PER_LINK
-    reach = range(-2, 3)
-    ahead = [o for o in product(reach, reach, reach) if o > (0, 0, 0)]
     a, b = (_boxes(positions, side, side, n) for n in "ab")
-    next_to = F.explode(F.array(*[F.struct(*[(F.col(f"a_cube.{c}") + F.lit(d)).alias(c) for c, d in zip(AXES, o)]) for o in ahead]))
-    pairs = (a.withColumn("b_cube", next_to).join(b, "b_cube")
-             .withColumn("a", F.col("a_cube")).withColumn("b", F.col("b_cube")))
+    pairs = _next_to(a, b).withColumn("a", F.col("a_cube")).withColumn("b", F.col("b_cube"))
     gap = F.sqrt(sum((F.pow(F.greatest(F.lit(0.0), F.col(f"a_min_{c}") - F.col(f"b_max_{c}"),
                                        F.col(f"b_min_{c}") - F.col(f"a_max_{c}")), F.lit(2)) for c in AXES), F.lit(0.0)))
     near = haversine_m(F.col("a_at.lat"), F.col("a_at.lon"), F.col("b_at.lat"), F.col("b_at.lon")) <= limit_m
