@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from vesseltrack.config import Layout
 from vesseltrack.operators import patterns as P
 from vesseltrack.operators.encounters import vessel_encounters
-from vesseltrack.operators.neighbours import fill_forward, running_max_before, with_neighbours
+from vesseltrack.operators.neighbours import _outermost, fill_forward, running_max_before, with_neighbours
+from vesseltrack.operators.repeats import mark_repeats
 from vesseltrack.operators.summaries import synopsis_error
 from vesseltrack.plans import trajectories
 from vesseltrack.plans.common import clean_feed
@@ -37,6 +38,16 @@ def test_steps_over_split_vessels_do_not_read_the_feed_again(spark, small_dir):
     assert stops.inputFiles() and not [f for f in stops.inputFiles() if "ais_feed" in f]
 
 
+def test_repeats_across_long_offset_ranges_look_at_their_ends_alone(spark):
+    # Made-up lines; offsets 0 to 1,999,999 lie in two ranges, and one record has lost its partition.
+    offsets = [*range(0, 1_000_000, 10_000), 999_999, 1_000_000, *range(1_000_001, 2_000_000, 10_000)]
+    rows = [(0, n, "a" if n in (999_999, 1_000_000) else str(n)) for n in offsets] + [(1, 5, "a"), (None, 1_000_000, "a")]
+    feed = spark.createDataFrame(rows, "part int, seq long, line string")
+    assert [tuple(r) for r in mark_repeats(feed).where("is_repeat").collect()] == [(0, 1_000_000, "a", True)]
+    ends = _outermost(feed.where("part = 0").withColumn("range", F.floor(F.col("seq") / 1_000_000)), ["part", "range"], "seq")
+    assert sorted(r.seq for r in ends.collect()) == [0, 999_999, 1_000_000, 1_990_001]
+
+
 def test_neighbours_across_empty_and_unsplit_buckets(spark):
     # Key "s" is split into buckets 1, 2 and 5, the last value of "v" lies two buckets back.
     rows = [("s", 1, 1, 10), ("s", 1, 2, 7), ("s", 2, 3, None), ("s", 5, 4, None), ("s", 5, 5, 3), ("u", 0, 1, 4), ("u", 0, 2, None)]

@@ -33,14 +33,30 @@ def split_number(n: Column) -> Column:
     return F.when(n < 0, n).otherwise(n + 1).cast("bigint")
 
 
+def _there(name: str, j: int) -> Column:
+    """How many of the neighbours ``{name}1`` to ``{name}{j - 1}`` a row has."""
+    return sum((F.col(f"{name}{i}").isNotNull().cast("int") for i in range(1, j)), F.lit(0))
+
+
+def _outermost(df: DataFrame, group: Sequence[str], by: str) -> DataFrame:
+    """Rows with the smallest or largest ``by`` of their group, and those without one.
+
+    Spark keeps the extremes of a number in place but sorts all rows to keep a whole first or last
+    row, so the numbers come first and few rows are left for that."""
+    ends = df.groupBy(*group).agg(F.min(by).alias("_lo"), F.max(by).alias("_hi"))
+    inside = (F.col(by) > F.col("_lo")) & (F.col(by) < F.col("_hi"))
+    return df.join(F.broadcast(ends), on=list(group)).where(~F.coalesce(inside, F.lit(False))).select(*df.columns)
+
+
 def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
                     order: Sequence[str], cols: Sequence[str], back: int = 1, ahead: int = 0,
-                    prefix: str = "nb") -> DataFrame:
+                    prefix: str = "nb", wide: bool = False) -> DataFrame:
     """Add struct columns ``{prefix}_prev{j}`` (j = 1..back) and ``{prefix}_next{j}``
     (j = 1..ahead) holding ``cols`` of the j-th row before / after each row along ``order``
     within ``keys``. Missing neighbours are NULL.
 
-    ``bucket=None`` means no key needs splitting: plain ``lag``/``lead`` over ``keys``."""
+    ``bucket=None`` means no key needs splitting: plain ``lag``/``lead`` over ``keys``. ``wide``
+    says that buckets hold very many rows, so a table with a few numbers for each can be broadcast."""
     keys = list(keys)
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*_cols(order))
@@ -56,10 +72,12 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
         return rows.select("*", F.row_number().over(w).alias(_RN),
                            F.count(F.lit(1)).over(Window.partitionBy(*keys, bucket)).cast("int").alias(_CNT))
 
-    x = numbered(df).select("*", *[F.lag(row, j).over(w).alias(f"_nb_lag{j}") for j in range(1, back + 1)],
-                            *[F.lead(row, j).over(w).alias(f"_nb_lead{j}") for j in range(1, ahead + 1)])
+    x = df.select("*", *[F.lag(row, j).over(w).alias(f"_nb_lag{j}") for j in range(1, back + 1)],
+                  *[F.lead(row, j).over(w).alias(f"_nb_lead{j}") for j in range(1, ahead + 1)])
     split = df.where(F.col(bucket) != 0)
     if max(back, ahead) <= 1:  # the ends alone need no order of all rows
+        if wide:
+            split = _outermost(split, [*keys, bucket], order[0])
         at = F.struct(*_cols(order))
         edges = split.groupBy(*keys, bucket).agg(F.min_by(row, at).alias("_first"), F.max_by(row, at).alias("_last"))
         head, tail = F.array("_first"), F.array("_last")
@@ -83,20 +101,19 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], bucket: str | None,
                            for j in range(1, ahead + 1)])
         carried.append(F.slice(after, 1, ahead).alias("_nb_after"))
     if not carried:
-        return x.drop(_RN, _CNT)
+        return x
     summary = summary.select(*keys, bucket, *carried)
 
     y = x.join(summary, on=[*keys, bucket], how="left")
     out = []
+    # A neighbour missing in the bucket is as far into the summary as the bucket lacks rows.
     for j in range(1, back + 1):
-        out.append(F.when(rn > j, F.col(f"_nb_lag{j}"))
-                   .otherwise(F.try_element_at("_nb_before", (rn - j - 1).cast("int")))
+        out.append(F.coalesce(F.col(f"_nb_lag{j}"), F.try_element_at("_nb_before", _there("_nb_lag", j) - j))
                    .alias(f"{prefix}_prev{j}"))
     for j in range(1, ahead + 1):
-        out.append(F.when(rn + j <= cnt, F.col(f"_nb_lead{j}"))
-                   .otherwise(F.try_element_at("_nb_after", (rn + j - cnt).cast("int")))
+        out.append(F.coalesce(F.col(f"_nb_lead{j}"), F.try_element_at("_nb_after", F.lit(j) - _there("_nb_lead", j)))
                    .alias(f"{prefix}_next{j}"))
-    temp = [_RN, _CNT, "_nb_before", "_nb_after",
+    temp = ["_nb_before", "_nb_after",
             *[f"_nb_lag{j}" for j in range(1, back + 1)],
             *[f"_nb_lead{j}" for j in range(1, ahead + 1)]]
     return y.select("*", *out).drop(*[c for c in temp if c in y.columns])

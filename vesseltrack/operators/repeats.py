@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from vesseltrack.config import Layout
 from vesseltrack.operators.neighbours import split_number, with_neighbours
 
+# Ranges of this many offsets are few enough to broadcast a row for each.
+WIDE = 100_000
+
 
 def mark_repeats(feed: DataFrame, partition_col: str = "part", offset_col: str = "seq",
                  line_col: str = "line", layout: Layout = Layout(),
@@ -28,7 +31,7 @@ def mark_repeats(feed: DataFrame, partition_col: str = "part", offset_col: str =
     x = feed.withColumn(bucket, split_number(F.floor(F.col(offset_col) / F.lit(layout.seq_bucket))))
     split = spans_buckets(x, partition_col, bucket) if check_split else True
     x = with_neighbours(x, [partition_col], bucket if split else None, [offset_col],
-                        [line_col], back=1, prefix="_rep")
+                        [line_col], back=1, prefix="_rep", wide=layout.seq_bucket >= WIDE)
     prev_line: Column = F.col("_rep_prev1")[line_col]
     return (x.withColumn(out, F.coalesce(F.col(line_col) == prev_line, F.lit(False)))
             .drop(bucket, "_rep_prev1"))
